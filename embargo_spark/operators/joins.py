@@ -1,0 +1,27 @@
+"""Join helpers.
+
+Lookups joined here are aggregates (one row per category value or per month),
+so they are normally small.  Their size is not bounded by construction, so no
+broadcast is forced: adaptive execution measures the built side at run time
+and turns the join into a broadcast hash join when it fits
+``spark.sql.adaptive.autoBroadcastJoinThreshold``, keeping a shuffle join
+(with skew splitting) beyond it.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+
+
+def lookup_join(df: DataFrame, lookup: DataFrame, on: list[str] | str, how: str = "left") -> DataFrame:
+    """Join an aggregated lookup onto ``df``; the physical strategy is left to AQE."""
+    return df.join(lookup, on=on, how=how)
+
+
+def null_safe_condition(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
+    """Equality on ``cols`` that also matches nulls to nulls."""
+    cond = None
+    for c in cols:
+        term = left[c].eqNullSafe(right[c])
+        cond = term if cond is None else cond & term
+    return cond
