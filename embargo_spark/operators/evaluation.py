@@ -79,6 +79,21 @@ def residual_scale(backtest: DataFrame, history: DataFrame, keys: list[str], rea
     )
 
 
+def dense_cells(pairs: DataFrame, classes: DataFrame, model: str = "modelo") -> DataFrame:
+    """Dense confusion counts from sparse (model, actual, predicted, n) counts.
+
+    The grid has classes² cells per model, which is the matrix itself; use it
+    only where the whole matrix is reported.
+    """
+    rows = classes.select(model, F.col("clase").alias("actual"), F.col("pos").alias("row"))
+    cols = classes.select(model, F.col("clase").alias("predicted"), F.col("pos").alias("col"))
+    grid = rows.join(cols, model)
+    return grid.join(pairs.select(model, "actual", "predicted", "n"), [model, "actual", "predicted"], "left").select(
+        model, "actual", "predicted", F.col("row").cast("int"), F.col("col").cast("int"),
+        F.coalesce("n", F.lit(0)).cast("long").alias("n"),
+    )
+
+
 def confusion_cells(scored: DataFrame, classes: DataFrame, model: str = "modelo") -> DataFrame:
     """Dense confusion counts: every (actual, predicted) pair of a model's classes.
 
