@@ -46,22 +46,28 @@ def ranked_values(values: DataFrame, col: str) -> DataFrame:
     )
 
 
-def exact_quantiles(values: DataFrame, col: str, probs: dict[str, float]) -> DataFrame:
-    """One row with a column per named probability (null when there are no values)."""
+def exact_quantiles(values: DataFrame, col: str, probs: dict[str, float]) -> dict[str, float | None]:
+    """Exact quantiles by name; None for every name when there are no values.
+
+    Returns plain numbers: the result is one row of a few doubles, fetched
+    once, so later plans use them as literals instead of re-running the
+    selection as nested subqueries.
+    """
     ranked = ranked_values(values, col)
-    n = ranked.agg(F.count(F.lit(1)).alias("n"))
-    n_scalar = n.scalar()
-    wanted = []
-    for p in probs.values():
-        pos = (n_scalar - 1) * F.lit(p)
-        wanted += [F.floor(pos), F.least(F.floor(pos) + 1, n_scalar - 1)]
-    picked = ranked.filter(F.array_contains(F.array(*wanted), F.col("rank")))
-    out = []
+    n = ranked.count()
+    if n == 0:
+        return {name: None for name in probs}
+    wanted = {}
     for name, p in probs.items():
-        pos = (n_scalar - 1) * F.lit(p)
-        lo_rank, frac = F.floor(pos), pos - F.floor(pos)
-        hi_rank = F.least(lo_rank + 1, n_scalar - 1)
-        lo = F.max(F.when(F.col("rank") == lo_rank, F.col("value")))
-        hi = F.max(F.when(F.col("rank") == hi_rank, F.col("value")))
-        out.append((lo + (hi - lo) * frac).alias(name))
-    return picked.agg(*out)
+        pos = (n - 1) * p
+        lo = int(pos // 1)
+        wanted[name] = (lo, min(lo + 1, n - 1), pos - lo)
+    ranks = sorted({r for lo, hi, _ in wanted.values() for r in (lo, hi)})
+    found = {
+        row["rank"]: row["value"]
+        for row in ranked.filter(F.col("rank").isin(ranks)).select("rank", "value").collect()
+    }
+    return {
+        name: found[lo] + (found[hi] - found[lo]) * frac
+        for name, (lo, hi, frac) in wanted.items()
+    }

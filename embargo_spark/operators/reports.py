@@ -174,21 +174,16 @@ def positive_amounts(view: DataFrame) -> DataFrame:
 def amount_stats(view: DataFrame) -> DataFrame:
     """n, min, max, mean, exact median and quartiles, sample stddev of positive amounts."""
     values = positive_amounts(view)
-    basic = values.agg(
+    q = exact_quantiles(values, "amount", {"median": 0.5, "q1": 0.25, "q3": 0.75})
+    return values.agg(
         F.count(F.lit(1)).alias("n"),
         F.min("amount").alias("min"),
         F.max("amount").alias("max"),
         F.avg("amount").alias("mean"),
-        F.stddev_samp("amount").alias("stddev"),
-    )
-    q = exact_quantiles(values, "amount", {"median": 0.5, "q1": 0.25, "q3": 0.75})
-    qs = q.select(F.struct("median", "q1", "q3")).scalar()
-    return basic.select(
-        "n", "min", "max", "mean",
-        qs["median"].alias("median"),
-        qs["q1"].alias("q1"),
-        qs["q3"].alias("q3"),
-        F.when(F.col("n") >= 2, F.col("stddev")).alias("stddev"),
+        F.lit(q["median"]).cast("double").alias("median"),
+        F.lit(q["q1"]).cast("double").alias("q1"),
+        F.lit(q["q3"]).cast("double").alias("q3"),
+        F.when(F.count(F.lit(1)) >= 2, F.stddev_samp("amount")).alias("stddev"),
     )
 
 
@@ -207,31 +202,26 @@ def amount_stats_approx(view: DataFrame, accuracy: int = 10000) -> DataFrame:
     )
 
 
-def tukey_fences(view: DataFrame, k: float = 1.5) -> DataFrame:
-    """One row: exact q1 and q3 of positive amounts and the fences around them."""
+def tukey_fences(view: DataFrame, k: float = 1.5) -> dict[str, float | None]:
+    """Exact q1 and q3 of positive amounts and the fences around them (None without values)."""
     q = exact_quantiles(positive_amounts(view), "amount", {"q1": 0.25, "q3": 0.75})
-    iqr = F.col("q3") - F.col("q1")
-    return q.select(
-        "q1", "q3",
-        F.greatest(F.lit(0.0), F.col("q1") - F.lit(k) * iqr).alias("lower"),
-        (F.col("q3") + F.lit(k) * iqr).alias("upper"),
-    )
+    if q["q1"] is None:
+        return {"q1": None, "q3": None, "lower": None, "upper": None}
+    iqr = q["q3"] - q["q1"]
+    return {**q, "lower": max(0.0, q["q1"] - k * iqr), "upper": q["q3"] + k * iqr}
 
 
 def amount_outliers(view: DataFrame, k: float = 1.5) -> DataFrame:
     """Tukey fences with inlier and outlier counts and the outlier share."""
-    fences = tukey_fences(view, k).select(F.struct("q1", "q3", "lower", "upper")).scalar()
-    lower, upper = fences["lower"], fences["upper"]
+    f = tukey_fences(view, k)
     x = F.col("amount")
+    inside = x.between(F.lit(f["lower"]), F.lit(f["upper"])) if f["lower"] is not None else F.lit(False)
     counts = positive_amounts(view).agg(
-        F.count_if(x.between(lower, upper)).alias("inliers"),
+        F.count_if(inside).alias("inliers"),
         F.count(F.lit(1)).alias("_all"),
     )
     return counts.select(
-        fences["q1"].alias("q1"),
-        fences["q3"].alias("q3"),
-        lower.alias("lower"),
-        upper.alias("upper"),
+        *[F.lit(f[c]).cast("double").alias(c) for c in ("q1", "q3", "lower", "upper")],
         "inliers",
         (F.col("_all") - F.col("inliers")).alias("outliers"),
         F.try_divide((F.col("_all") - F.col("inliers")).cast("double"), F.col("_all")).alias("outlier_share"),
@@ -240,8 +230,10 @@ def amount_outliers(view: DataFrame, k: float = 1.5) -> DataFrame:
 
 def amount_inliers(view: DataFrame, k: float = 1.5) -> DataFrame:
     """Positive amounts within the Tukey fences."""
-    fences = tukey_fences(view, k).select(F.struct("lower", "upper")).scalar()
-    return positive_amounts(view).filter(F.col("amount").between(fences["lower"], fences["upper"]))
+    f = tukey_fences(view, k)
+    if f["lower"] is None:
+        return positive_amounts(view).filter(F.lit(False))
+    return positive_amounts(view).filter(F.col("amount").between(F.lit(f["lower"]), F.lit(f["upper"])))
 
 
 def amount_histogram(view: DataFrame, bins: int = 50, k: float = 1.5) -> DataFrame:
@@ -252,10 +244,10 @@ def amount_histogram(view: DataFrame, bins: int = 50, k: float = 1.5) -> DataFra
     floating-point rounding never puts it in a neighbouring bin.
     """
     values = amount_inliers(view, k)
-    stats = values.agg(
-        F.struct(F.min("amount").alias("lo"), F.max("amount").alias("hi"), F.count(F.lit(1)).alias("c"))
-    ).scalar()
-    m, big_m, c = stats["lo"], stats["hi"], stats["c"]
+    stats = values.agg(F.min("amount").alias("lo"), F.max("amount").alias("hi"), F.count(F.lit(1)).alias("c")).first()
+    if stats["c"] == 0:
+        return view.sparkSession.createDataFrame([], "bin int, lower double, upper double, n bigint")
+    m, big_m = F.lit(stats["lo"]), F.lit(stats["hi"])
     w = (big_m - m) / F.lit(bins)
     x = F.col("amount")
     guess = F.when(w > 0, F.floor((x - m) / w) + 1).otherwise(F.lit(1))
@@ -266,11 +258,7 @@ def amount_histogram(view: DataFrame, bins: int = 50, k: float = 1.5) -> DataFra
     )
     binned = values.select(F.least(F.greatest(fixed, F.lit(1)), F.lit(bins)).cast("int").alias("bin"))
     counts = binned.groupBy("bin").agg(F.count(F.lit(1)).alias("n"))
-    grid = (
-        view.sparkSession.range(1, bins + 1)
-        .select(F.col("id").cast("int").alias("bin"))
-        .filter(c > 0)
-    )
+    grid = view.sparkSession.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
     b = F.col("bin")
     return grid.join(counts, "bin", "left").select(
         "bin",
