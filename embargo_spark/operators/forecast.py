@@ -9,13 +9,16 @@ the plan stays small and a lost executor recomputes one step, not the chain.
 
 from __future__ import annotations
 
+import datetime
+import math
+
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.ml.regression import GBTRegressor, GeneralizedLinearRegression
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import GBTRegressor, GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from embargo_spark.functions.calendar import month_cos, month_label, month_sin
+from embargo_spark.functions.calendar import month_label
 from embargo_spark.operators.series import MODEL_FEATURES
 from embargo_spark.session import cut_lineage
 
@@ -98,23 +101,43 @@ def forecast_table(forecast: DataFrame, pred: str) -> DataFrame:
     )
 
 
-def _model_inputs(target: str) -> str:
-    # Lags enter on a log scale so a log-link model stays bounded when its
-    # own predictions are fed back as lags.
-    lags = [f"{target}_lag1", f"{target}_lag2", f"{target}_lag3", f"{target}_ma3"]
-    logs = ", ".join(f"ln(1 + greatest(0D, cast({c} as double))) AS _f_{c}" for c in lags)
-    return f"SELECT *, {logs}, cast(anio as double) - 2000D AS _f_anio FROM __THIS__"
+def model_input_columns(target: str, source: dict[str, Column] | None = None) -> dict[str, Column]:
+    """The eight model inputs of ``target``, in model order, as column expressions.
+
+    Lags and their mean enter on a log scale, so a log-link model stays
+    bounded when its own predictions are fed back as lags; the year is
+    centred so its coefficient is well conditioned.  ``source`` may give an
+    expression for any feature instead of the column of that name.
+    """
+    source = source or {}
+    feats = MODEL_FEATURES[target]
+
+    def get(name: str) -> Column:
+        return source.get(name, F.col(name)).cast("double")
+
+    cols = {
+        "_f_anio": get("anio") - F.lit(2000.0),
+        "_f_mes_num": get("mes_num"),
+        "_f_mes_sin": get("mes_sin"),
+        "_f_mes_cos": get("mes_cos"),
+    }
+    for c in feats[4:]:
+        cols[f"_f_{c}"] = F.log1p(F.greatest(F.lit(0.0), get(c)))
+    return cols
+
+
+def with_model_inputs(df: DataFrame, target: str) -> DataFrame:
+    """Add the model inputs of ``target`` to ``df``."""
+    return df.withColumns(model_input_columns(target))
 
 
 def count_model(target: str, model: str = "glm", label: str | None = None) -> Pipeline:
-    """Pipeline of feature preparation and a count regression on the eight features.
+    """Assembler and count regression over the model inputs of ``target``.
 
     ``glm`` is a Poisson GLM with a log link (light L2); ``gbt`` is a
-    gradient-boosted tree ensemble on the same features.
+    gradient-boosted tree ensemble on the same inputs.
     """
-    features = MODEL_FEATURES[target]
-    inputs = ["_f_anio", "mes_num", "mes_sin", "mes_cos"] + [f"_f_{c}" for c in features[4:]]
-    prep = SQLTransformer(statement=_model_inputs(target))
+    inputs = list(model_input_columns(target))
     assembler = VectorAssembler(inputCols=inputs, outputCol="_features", handleInvalid="keep")
     label = label or target
     if model == "gbt":
@@ -124,7 +147,31 @@ def count_model(target: str, model: str = "glm", label: str | None = None) -> Pi
             family="poisson", link="log", featuresCol="_features", labelCol=label,
             predictionCol="_pred", regParam=0.01, maxIter=50,
         )
-    return Pipeline(stages=[prep, assembler, reg])
+    return Pipeline(stages=[assembler, reg])
+
+
+def prediction_column(fitted: PipelineModel, target: str, source: dict[str, Column] | None = None) -> Column | None:
+    """A Poisson GLM's prediction exp(intercept + w·x) as a column expression, else None.
+
+    Written from the fitted coefficients, the prediction stays inside
+    whole-stage code generation and is cheap to plan in long chains such as
+    the recursive forecast.
+    """
+    last = fitted.stages[-1]
+    if not isinstance(last, GeneralizedLinearRegressionModel):
+        return None
+    eta = F.lit(float(last.intercept))
+    for w, expr in zip(last.coefficients.toArray(), model_input_columns(target, source).values()):
+        eta = eta + F.lit(float(w)) * expr
+    return F.exp(eta)
+
+
+def predict(fitted: PipelineModel, df: DataFrame, target: str) -> DataFrame:
+    """``df`` with the model's prediction in ``_pred``."""
+    column = prediction_column(fitted, target)
+    if column is not None:
+        return df.withColumn("_pred", column)
+    return fitted.transform(with_model_inputs(df, target))
 
 
 def usable(target: str) -> Column:
@@ -145,7 +192,7 @@ def fit(train: DataFrame, target: str, model: str = "glm") -> PipelineModel | No
     """Fit the count model on ``train``; None when there is nothing to learn from."""
     if train.isEmpty():
         return None
-    return count_model(target, model).fit(train)
+    return count_model(target, model).fit(with_model_inputs(train, target))
 
 
 def backtest(split: DataFrame, target: str, keys: list[str] | None = None, model: str = "glm") -> tuple[DataFrame, PipelineModel | None]:
@@ -158,7 +205,7 @@ def backtest(split: DataFrame, target: str, keys: list[str] | None = None, model
         spark = split.sparkSession
         empty = spark.createDataFrame([], f"{', '.join(f'{k} string' for k in keys)}{', ' if keys else ''}mes string, real double, pred double")
         return empty, fitted
-    scored = fitted.transform(test)
+    scored = predict(fitted, test, target)
     return scored.select(
         *keys,
         F.col("mes_label").alias("mes"),
@@ -167,21 +214,19 @@ def backtest(split: DataFrame, target: str, keys: list[str] | None = None, model
     ), fitted
 
 
-def _step_features(state: DataFrame, keys: list[str], target: str, last_month: Column, h: int) -> DataFrame:
-    month = F.add_months(last_month, h)
-    return state.select(
-        *keys, "v1", "v2", "v3",
-        F.lit(h).alias("horizonte_meses"),
-        month_label(month).alias("mes"),
-        F.year(month).cast("int").alias("anio"),
-        F.month(month).cast("int").alias("mes_num"),
-        month_sin(F.month(month)).alias("mes_sin"),
-        month_cos(F.month(month)).alias("mes_cos"),
-        F.col("v3").alias(f"{target}_lag1"),
-        F.col("v2").alias(f"{target}_lag2"),
-        F.col("v1").alias(f"{target}_lag3"),
-        ((F.col("v1") + F.col("v2") + F.col("v3")) / 3.0).alias(f"{target}_ma3"),
-    )
+def _calendar_literals(month: datetime.date) -> dict[str, Column]:
+    angle = 2 * math.pi * month.month / 12
+    return {
+        "anio": F.lit(month.year),
+        "mes_num": F.lit(month.month),
+        "mes_sin": F.lit(math.sin(angle)),
+        "mes_cos": F.lit(math.cos(angle)),
+    }
+
+
+def _add_months(month: datetime.date, h: int) -> datetime.date:
+    idx = month.year * 12 + month.month - 1 + h
+    return datetime.date(idx // 12, idx % 12 + 1, 1)
 
 
 def initial_state(features: DataFrame, target: str, keys: list[str]) -> DataFrame:
@@ -212,22 +257,41 @@ def recursive_forecast(
     """Step ``horizon`` months past the table's last month, feeding predictions back as lags.
 
     Each step's prediction is floored at 0 and becomes the newest lag,
-    unrounded.  Output: keys, ``mes``, ``horizonte_meses`` and ``pred``.
+    unrounded.  The state is one row per series; every step appends its
+    prediction as a column ``p<h>`` and shifts the three lag values, so the
+    whole recursion is one linear plan over the state, run by a single job,
+    and the predictions are unpivoted to one row per horizon at the end.
+    Output: keys, ``mes``, ``horizonte_meses`` and ``pred``.
     """
     keys = keys or []
-    last_month = features.agg(F.max("month")).scalar()
+    last_month = features.agg(F.max("month")).first()[0]
     state = cut_lineage(initial_state(features, target, keys))
-    steps = []
+    carried: list[str] = []
     for h in range(1, horizon + 1):
-        step = _step_features(state, keys, target, last_month, h)
-        scored = fitted.transform(step).select(
-            *keys, "v1", "v2", "v3", "mes", "horizonte_meses",
-            _bounded(F.col("_pred"), F.col("v3")).alias("pred"),
+        month = _add_months(last_month, h)
+        lags = {
+            f"{target}_lag1": F.col("v3"),
+            f"{target}_lag2": F.col("v2"),
+            f"{target}_lag3": F.col("v1"),
+            f"{target}_ma3": (F.col("v1") + F.col("v2") + F.col("v3")) / 3.0,
+        }
+        column = prediction_column(fitted, target, {**_calendar_literals(month), **lags})
+        if column is None:
+            step = state.select("*", *[e.alias(n) for n, e in {**_calendar_literals(month), **lags}.items()])
+            state = fitted.transform(with_model_inputs(step, target))
+            column = F.col("_pred")
+        pred = _bounded(column, F.col("v3"))
+        state = state.select(
+            *keys, *carried, pred.alias(f"p{h}"),
+            F.col("v2").alias("v1"), F.col("v3").alias("v2"), pred.alias("v3"),
         )
-        scored = cut_lineage(scored)
-        steps.append(scored.select(*keys, "mes", "horizonte_meses", "pred"))
-        state = scored.select(*keys, F.col("v2").alias("v1"), F.col("v3").alias("v2"), F.col("pred").alias("v3"))
-    out = steps[0]
-    for s in steps[1:]:
-        out = out.unionByName(s)
-    return out.withColumn("horizonte_meses", F.col("horizonte_meses").cast("int"))
+        carried.append(f"p{h}")
+    final = cut_lineage(state.select(*keys, *carried))
+    long = final.unpivot(keys, carried, "_h", "pred")
+    h_num = F.regexp_extract(F.col("_h"), r"([0-9]+)", 1).cast("int")
+    return long.select(
+        *keys,
+        month_label(F.add_months(F.lit(last_month), h_num)).alias("mes"),
+        h_num.alias("horizonte_meses"),
+        "pred",
+    )
