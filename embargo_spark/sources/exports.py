@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 ISO_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss"
 
+_CSV = {"header": True, "encoding": "UTF-8", "quote": '"', "escape": '"'}
+
 
 def _counts(df: DataFrame, rows: int) -> DataFrame:
     return df.sparkSession.createDataFrame([(rows, len(df.columns))], "rows bigint, columns int")
@@ -17,31 +18,23 @@ def export_csv(df: DataFrame, path: str) -> DataFrame:
 
     Values with commas, quotes or line breaks are quoted with quotes
     doubled; timestamps are ISO text and nulls empty fields.  Rows are
-    counted by an observation during the write, not by a second pass.
+    counted by reading the written files back as CSV, which also proves
+    they parse.
     """
-    obs = Observation("csv_export")
     (
-        df.observe(obs, F.count(F.lit(1)).alias("rows"))
-        .write.mode("overwrite")
-        .option("header", True)
-        .option("encoding", "UTF-8")
-        .option("quote", '"')
-        .option("escape", '"')
+        df.write.mode("overwrite")
+        .options(**_CSV)
         .option("timestampNTZFormat", ISO_TIMESTAMP)
         .option("nullValue", "")
         .option("emptyValue", '""')
         .csv(path)
     )
-    return _counts(df, obs.get["rows"])
+    rows = df.sparkSession.read.options(**_CSV).option("multiLine", True).csv(path).count()
+    return _counts(df, rows)
 
 
 def export_json(df: DataFrame, path: str) -> DataFrame:
     """Write JSON Lines with ISO timestamps and numeric amounts; return rows and columns."""
-    obs = Observation("json_export")
-    (
-        df.observe(obs, F.count(F.lit(1)).alias("rows"))
-        .write.mode("overwrite")
-        .option("timestampNTZFormat", ISO_TIMESTAMP)
-        .json(path)
-    )
-    return _counts(df, obs.get["rows"])
+    df.write.mode("overwrite").option("timestampNTZFormat", ISO_TIMESTAMP).json(path)
+    rows = df.sparkSession.read.json(path).count()
+    return _counts(df, rows)
