@@ -51,8 +51,8 @@ def label_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 LABEL_ENCODE_SQL = (
     f"WITH mv AS ({MODEL_VIEW_SQL}), l AS ("
-    + " UNION ALL ".join(f"SELECT DISTINCT '{c}' AS column, {c} AS value FROM mv" for c in classify.CODED_COLUMNS)
-    + ") SELECT column, value, CAST(row_number() OVER (PARTITION BY column ORDER BY value) - 1 AS INTEGER) AS code FROM l"
+    + " UNION ALL ".join(f"SELECT DISTINCT '{c}' AS \"column\", {c} AS value FROM mv" for c in classify.CODED_COLUMNS)
+    + ') SELECT "column", value, CAST(row_number() OVER (PARTITION BY "column" ORDER BY value) - 1 AS INTEGER) AS code FROM l'
 )
 
 
