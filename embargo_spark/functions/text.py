@@ -8,13 +8,23 @@ from pyspark.sql import functions as F
 # Words that stand for a missing category value once upper-cased.
 NULL_WORDS = ["", "NAN", "NONE", "NULL"]
 
+# White space removed around values: ASCII blanks and controls, plus the
+# Unicode space characters (no-break, ogham, en/em and other typographic
+# spaces, line and paragraph separators, narrow no-break, math and ideographic
+# spaces, next-line).
+WHITESPACE = (
+    " \t\n\r\f\v"
+    "\u00a0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000\u0085"
+)
+
 # A well-formed month label: four digits, a hyphen, 01 to 12.
 VALID_MONTH_PATTERN = r"^[0-9]{4}-(0[1-9]|1[0-2])$"
 
 
 def strip(col: Column) -> Column:
-    """Remove leading and trailing white space (Unicode aware, tabs included)."""
-    return F.regexp_replace(col, r"(?U)^\s+|\s+$", "")
+    """Remove leading and trailing white space (Unicode spaces and tabs included)."""
+    return F.btrim(col, F.lit(WHITESPACE))
 
 
 def category(col: Column) -> Column:

@@ -46,26 +46,35 @@ def collapse_rare(
     stay null and are not counted; with it true, null is one more value and a
     rare null becomes ``other`` too.
 
-    Each column's frequencies come from a partial (map-side) aggregation, so a
-    dominant value costs one counter per task, not a hot shuffle partition.
-    Only the frequent values are joined back, as a small lookup keyed by value.
+    All columns are counted in one pass: the columns are unpivoted to
+    (column, value) pairs and counted with a partial (map-side) aggregation,
+    so a dominant value costs one counter per task, not a hot shuffle
+    partition.  Only the frequent values are joined back, one small lookup
+    per column, all served by the same aggregation.
     """
+    cols = cols or MODEL_CATEGORY_COLUMNS
+    long = df.select(*cols).unpivot([], cols, "_column", "_value")
+    frequent = (
+        long.groupBy("_column", "_value")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .filter(F.col("_n") >= min_freq)
+    )
     out = df
-    for c in cols or MODEL_CATEGORY_COLUMNS:
-        counts = df.groupBy(c).agg(F.count(F.lit(1)).alias("_n"))
-        frequent = counts.filter(F.col("_n") >= min_freq).select(
-            F.col(c).alias("_value"), F.lit(True).alias("_frequent")
+    for c in cols:
+        lookup = frequent.filter(F.col("_column") == c).select(
+            F.col("_value").alias(f"_v_{c}"), F.lit(True).alias(f"_f_{c}")
         )
-        joined = out.join(frequent, out[c].eqNullSafe(frequent["_value"]), "left")
-        keep = F.col("_frequent").isNotNull()
-        if count_nulls:
-            new_value = F.when(keep, F.col(c)).otherwise(F.lit(other))
+        out = out.join(lookup, out[c].eqNullSafe(lookup[f"_v_{c}"]), "left")
+    kept = []
+    for c in df.columns:
+        if c in cols:
+            keep = F.col(f"_f_{c}").isNotNull()
+            if not count_nulls:
+                keep = keep | F.col(c).isNull()
+            kept.append(F.when(keep, F.col(c)).otherwise(F.lit(other)).alias(c))
         else:
-            new_value = F.when(F.col(c).isNull() | keep, F.col(c)).otherwise(F.lit(other))
-        out = joined.select(
-            *[new_value.alias(c) if x == c else F.col(x) for x in out.columns]
-        )
-    return out
+            kept.append(F.col(c))
+    return out.select(*kept)
 
 
 def drop_incomplete(df: DataFrame, cols: list[str]) -> DataFrame:

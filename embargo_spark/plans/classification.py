@@ -72,10 +72,16 @@ def balance_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return classify.balance_weights(split.filter(~F.col("is_test")))
 
 
-def train_preset(spark: SparkSession, data_dir: str, preset: str, num_trees: int = 50) -> tuple[DataFrame, DataFrame, DataFrame] | None:
-    """Train one classifier preset; returns (sparse pairs, report, classes) or None when skipped."""
+def train_preset(
+    spark: SparkSession, data_dir: str, preset: str, num_trees: int = 50, mv: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame, DataFrame] | None:
+    """Train one classifier preset; returns (sparse pairs, report, classes) or None when skipped.
+
+    ``mv`` may pass a model view already computed for several presets.
+    """
     name, target, features, keep_rare_filter, weighted = MODELS[preset]
-    mv = view(spark, data_dir).cache()
+    if mv is None:
+        mv = view(spark, data_dir)
     codes = classify.label_encode(mv)
     data = classify.keep_supported_classes(mv, target) if keep_rare_filter else mv
     coded_inputs = [c for c in features if c in classify.CODED_COLUMNS]
@@ -137,8 +143,9 @@ def classify_sender(spark: SparkSession, data_dir: str) -> DataFrame:
 def classification_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class report of the type, status and client models with each model's matrix as JSON, stored and read back."""
     parts = []
+    mv = cut_lineage(view(spark, data_dir))
     for preset in ("type", "status", "client"):
-        trained = train_preset(spark, data_dir, preset)
+        trained = train_preset(spark, data_dir, preset, mv=mv)
         if trained is None:
             continue
         pairs, report, classes = trained

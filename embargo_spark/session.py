@@ -13,8 +13,19 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one stored Parquet table of ``data_dir``."""
-    return spark.read.parquet(table_path(data_dir, name))
+    """Read one stored Parquet table of ``data_dir``.
+
+    A table stored as a few large row groups scans as a few splits, which
+    would leave most cores idle in every per-row stage (parsing, cleaning,
+    model features).  When the scan yields fewer splits than half the
+    session's parallelism, its rows are spread round-robin once, right after
+    the scan.  Large tables arrive in many splits and are left untouched.
+    """
+    df = spark.read.parquet(table_path(data_dir, name))
+    parallelism = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() * 2 <= parallelism:
+        df = df.repartition(parallelism)
+    return df
 
 
 def checkpoint_root(spark: SparkSession) -> str:

@@ -22,6 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from embargo_spark.functions.text import strip
 from embargo_spark.schema import ADDRESS_POSITION, NOTICE_COLUMNS, NOTICE_WIDTH
 
 # A field: a quoted run (followed by a comma or the end) or any run without commas.
@@ -120,7 +121,7 @@ def header_audit(files: DataFrame, lines: DataFrame, required: list[str] | None
     )
     names = header.select(
         "file_id",
-        F.transform(F.split(F.col("_h"), ","), lambda x: F.lower(F.regexp_replace(x, r"(?U)^\s+|\s+$", ""))).alias("_names"),
+        F.transform(F.split(F.col("_h"), ","), lambda x: F.lower(strip(x))).alias("_names"),
     )
     req = F.array(*[F.lit(c) for c in required])
     joined = files.select("file_id", "file_name").join(names, "file_id", "left")

@@ -25,7 +25,7 @@ def _cases():
             if attr.endswith("_SQL") and not attr.startswith("_"):
                 name = attr[: -len("_SQL")].lower()
                 fn = getattr(mod, name, None)
-                if callable(fn):
+                if callable(fn) and getattr(fn, "__module__", None) == mod.__name__:
                     out.append(pytest.param(fn, getattr(mod, attr), id=f"{info.name}.{name}"))
     return out
 
