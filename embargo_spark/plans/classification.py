@@ -18,6 +18,14 @@ REPORT_COLUMNS = ["modelo", "clase", "precision", "recall", "f1", "soporte"]
 
 # Classifier presets: report name, target, feature columns (coded or numeric),
 # whether rare classes are dropped first, and whether clients are re-weighted.
+# Forest sizing per preset: split candidates and the memory one aggregation
+# pass may use per task.  Node statistics grow with features x candidates x
+# classes and every running task holds its own, so targets with hundreds of
+# classes (city, sender) use fewer candidates and smaller passes.
+FOREST_SIZING = {
+    "type": (512, 32), "status": (512, 32), "client": (512, 32),
+    "city": (32, 16), "sender": (32, 16),
+}
 MODELS = {
     "type": ("Tipo Embargo", "tipo_embargo", ["entidad_remitente", "mes_num", "montoaembargar", "estado_embargo", "es_cliente"], True, False),
     "status": ("Estado Embargo", "estado_embargo", ["entidad_remitente", "mes_num", "montoaembargar", "tipo_embargo", "es_cliente"], True, False),
@@ -104,7 +112,11 @@ def train_preset(
         pos_weight = classify.balance_weights(split.filter(~F.col("is_test")), target).select("pos_weight").scalar()
         split = split.withColumn("_weight", F.when(F.col(target) == 1, pos_weight).otherwise(F.lit(1.0)))
         weight = "_weight"
-    pairs, report = classify.train_classifier(split, "_label", numeric, name, classes, weight=weight, num_trees=num_trees)
+    bins, memory = FOREST_SIZING[preset]
+    pairs, report = classify.train_classifier(
+        split, "_label", numeric, name, classes, weight=weight, num_trees=num_trees,
+        max_bins=bins, max_memory_mb=memory,
+    )
     return pairs, report, classes.select(F.lit(name).alias("modelo"), "clase", "pos")
 
 
