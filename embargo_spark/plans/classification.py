@@ -23,7 +23,7 @@ REPORT_COLUMNS = ["modelo", "clase", "precision", "recall", "f1", "soporte"]
 # classes and every running task holds its own, so targets with hundreds of
 # classes (city, sender) use fewer candidates and smaller passes.
 FOREST_SIZING = {
-    "type": (512, 32), "status": (512, 32), "client": (512, 32),
+    "type": (128, 32), "status": (128, 32), "client": (128, 32),
     "city": (32, 16), "sender": (32, 16),
 }
 MODELS = {

@@ -135,3 +135,14 @@ def test_empty_inputs(spark):
     o = reports.amount_outliers(empty).first()
     assert (o.inliers, o.outliers, o.q1) == (0, 0, None)
     assert reports.amount_histogram(empty).count() == 0
+
+
+def test_class_support_needs_two_classes_of_a_hundred(spark):
+    from embargo_spark.operators.classify import class_support
+
+    rows = [("A",)] * 99 + [("B",)] * 100
+    got = {r.clase: (r.n, r.kept) for r in class_support(spark.createDataFrame(rows, "t string"), ["t"]).collect()}
+    assert got == {"A": (99, False), "B": (100, False)}
+    rows += [("C",)] * 150
+    got = {r.clase: r.kept for r in class_support(spark.createDataFrame(rows, "t string"), ["t"]).collect()}
+    assert got == {"A": False, "B": True, "C": True}
