@@ -1,4 +1,4 @@
-"""SQL building blocks shared by the reference statements of the jobs.
+"""SQL building blocks shared by the SQL statements kept beside the jobs.
 
 They restate, in portable SQL, the cleaning rules of ``embargo_spark.functions``
 so each statement can rebuild the report or model view from the raw tables.
@@ -70,5 +70,5 @@ REPORT_VIEW_CTE = (
     + ")"
 )
 
-# Column list of the notice table, in contract order.
+# Column list of the notice table, in column order.
 NOTICE_SELECT = ", ".join(NOTICE_COLUMNS)

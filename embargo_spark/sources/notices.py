@@ -27,5 +27,5 @@ def write_notices(df: DataFrame, path: str, fmt: str = "parquet") -> None:
 
 
 def read_notices(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Read the notice table with its explicit schema, columns in contract order."""
+    """Read the notice table with its explicit schema, columns in notice column order."""
     return spark.read.schema(NOTICE_SCHEMA).format(fmt).load(path).select(*NOTICE_COLUMNS)

@@ -1,4 +1,4 @@
-"""Every job with a reference SQL statement matches DuckDB on the shared tables.
+"""Every job with a SQL statement beside it matches DuckDB on the same tables.
 
 Jobs are discovered from the ``plans`` modules: a constant ``NAME_SQL`` is the
 statement of the job ``name``.  Both run over the same Parquet tables, at
