@@ -351,24 +351,41 @@ def monthly_type_share(view: DataFrame) -> DataFrame:
 
 
 def facet_options(view: DataFrame) -> DataFrame:
-    """The values each report filter offers, with their 1-based display position."""
-    def ordered(values: DataFrame, order: list[str], facet: str) -> DataFrame:
-        present = values.filter(F.col("value").isin(order)).distinct()
-        return present.select(
-            F.lit(facet).alias("facet"), "value",
-            order_position(F.col("value"), order).alias("_key"),
-        )
-
-    bank = ordered(view.select(F.upper(strip(F.col("entidad_bancaria"))).alias("value")), BANKS, "bank")
-    status = ordered(view.select(canonical_status(F.col("estado_embargo")).alias("value")), STATUS_ORDER, "status")
-    kind = ordered(view.select(canonical_type(F.col("tipo_embargo")).alias("value")), TYPE_ORDER, "type")
-    doc = ordered(view.select(document_class(F.col("tipo_documento")).alias("value")), DOCUMENT_CLASSES, "document")
-    city = view.select(F.lit("city").alias("facet"), F.col("ciudad").alias("value"), F.lit(0).alias("_key")).distinct()
-    months = view.select("mes").distinct()
-    any_valid = months.filter(is_valid_month(F.col("mes"))).agg(F.count(F.lit(1)) > 0).scalar()
-    month = months.filter(is_valid_month(F.col("mes")) | ~any_valid).select(
-        F.lit("month").alias("facet"), F.col("mes").alias("value"), F.lit(0).alias("_key")
+    """The values each report filter offers, with their 1-based display position.
+
+    One pass: the six facet values of every row are unpivoted to
+    (facet, value) pairs and made distinct with one aggregation; ordering
+    then runs on those few distinct pairs.  Banks, statuses, types and
+    document classes follow their fixed display orders (only listed values
+    present); cities sort by code point; months keep the valid labels in date
+    order, or every label when none is valid.
+    """
+    facets = {
+        "bank": F.upper(strip(F.col("entidad_bancaria"))),
+        "city": F.col("ciudad"),
+        "status": canonical_status(F.col("estado_embargo")),
+        "type": canonical_type(F.col("tipo_embargo")),
+        "document": document_class(F.col("tipo_documento")),
+        "month": F.col("mes"),
+    }
+    wide = view.select(*[expr.alias(name) for name, expr in facets.items()])
+    pairs = (
+        wide.unpivot([], list(facets), "facet", "value")
+        .filter(F.col("value").isNotNull())
+        .groupBy("facet", "value")
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+    orders = {"bank": BANKS, "status": STATUS_ORDER, "type": TYPE_ORDER, "document": DOCUMENT_CLASSES}
+    fixed = F.lit(None).cast("int")
+    for facet, order in orders.items():
+        fixed = F.when(F.col("facet") == facet, order_position(F.col("value"), order)).otherwise(fixed)
+    keyed = pairs.select("facet", "value", F.coalesce(fixed, F.lit(0)).alias("_key"))
+    valid = is_valid_month(F.col("value"))
+    any_valid = keyed.filter((F.col("facet") == "month") & valid).agg(F.count(F.lit(1)) > 0).scalar()
+    keep = (
+        F.when(F.col("facet").isin(list(orders)), F.col("_key") > 0)
+        .when(F.col("facet") == "month", valid | ~any_valid)
+        .otherwise(F.lit(True))
     )
-    allv = bank.unionByName(city).unionByName(status).unionByName(kind).unionByName(doc).unionByName(month)
     order = Window.partitionBy("facet").orderBy("_key", "value")
-    return allv.select("facet", "value", F.row_number().over(order).cast("int").alias("position"))
+    return keyed.filter(keep).select("facet", "value", F.row_number().over(order).cast("int").alias("position"))
