@@ -114,14 +114,14 @@ def model_view(notices: DataFrame, min_freq: int = 10) -> DataFrame:
     return calendar_features(dated, "fecha_banco").select(*MODEL_VIEW_COLUMNS)
 
 
-def typed_notices(rows: DataFrame, rare_min: int = 10) -> DataFrame:
+def typed_fields(rows: DataFrame) -> DataFrame:
     """Typed, cleaned notices from 23 repaired text fields per extract row.
 
     Amounts, client flags and dates are parsed; the nine categories are
-    normalised; other empty fields become null.  Finally, over the whole
-    input, type and status values (null counted as a value) seen on fewer
-    than ``rare_min`` rows become OTRO.
+    normalised; other empty fields become null.  No whole-table rule is
+    applied, so batches of rows can be typed independently.
     """
+
     def typed(c: str):
         col = F.col(c)
         if c == "montoaembargar":
@@ -134,7 +134,13 @@ def typed_notices(rows: DataFrame, rare_min: int = 10) -> DataFrame:
             return category(col).alias(c)
         return empty_to_null(col).alias(c)
 
-    typed_rows = rows.select(*[typed(c) for c in NOTICE_COLUMNS])
-    return collapse_rare(
-        typed_rows, ["tipo_embargo", "estado_embargo"], rare_min, count_nulls=True
-    )
+    return rows.select(*[typed(c) for c in NOTICE_COLUMNS])
+
+
+RARE_RULE_COLUMNS = ["tipo_embargo", "estado_embargo"]
+
+
+def typed_notices(rows: DataFrame, rare_min: int = 10) -> DataFrame:
+    """``typed_fields`` plus the whole-table rule: type and status values
+    (null counted as a value) seen on fewer than ``rare_min`` rows become OTRO."""
+    return collapse_rare(typed_fields(rows), RARE_RULE_COLUMNS, rare_min, count_nulls=True)

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from embargo_spark.functions.values import client_flag as client_flag_expr
 from embargo_spark.functions.values import coerce_amount as coerce_amount_expr
 from embargo_spark.functions.values import parse_timestamp
-from embargo_spark.operators.cleaning import collapse_rare, typed_notices
-from embargo_spark.schema import NOTICE_COLUMNS, NOTICE_DDL
+from embargo_spark.operators.cleaning import RARE_RULE_COLUMNS, collapse_rare, typed_fields
+from embargo_spark.schema import NOTICE_COLUMNS, NOTICE_DDL, NOTICE_SCHEMA
 from embargo_spark.session import checkpoint_root, read_table, work_path
 from embargo_spark.sources import extracts
 from embargo_spark.sources.notices import read_notices, write_notices
@@ -86,13 +86,20 @@ def parse_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 def consolidate(lines_df: DataFrame, out: str, rare_min: int = 10) -> DataFrame:
     """Consolidate extract lines into the notice table at ``out`` and read it back.
 
-    Fails when no file yields a data row.
+    Lines are parsed and typed once and staged as Parquet in this run's work
+    folder; the rare-value counts read only the two columns they need from
+    that columnar copy, and the final table is written from it, so no line
+    is parsed twice and a retried final write does not re-parse.  Fails when
+    no file yields a data row.
     """
-    rows = extracts.parse_rows(lines_df)
+    spark = lines_df.sparkSession
+    staged = work_path(spark, "consolidate_rows")
+    typed_fields(extracts.parse_rows(lines_df)).write.mode("overwrite").parquet(staged)
+    rows = spark.read.schema(NOTICE_SCHEMA).parquet(staged)
     if rows.isEmpty():
         raise ValueError("no extract file yields a data row")
-    write_notices(typed_notices(rows, rare_min), out)
-    return read_notices(lines_df.sparkSession, out)
+    write_notices(collapse_rare(rows, RARE_RULE_COLUMNS, rare_min, count_nulls=True), out)
+    return read_notices(spark, out)
 
 
 def consolidate_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,7 +154,7 @@ def consolidate_incremental_into(
         key = hashlib.sha1(",".join(map(str, ids)).encode()).hexdigest()[:16]
         batch_lines = lines_df.join(F.broadcast(batch_files_df), "file_id", "left_semi")
         rows = extracts.parse_rows(batch_lines)
-        typed = typed_notices(rows, rare_min=0).select(*NOTICE_COLUMNS).withColumn("batch_key", F.lit(key))
+        typed = typed_fields(rows).withColumn("batch_key", F.lit(key))
         (
             typed.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -159,7 +166,7 @@ def consolidate_incremental_into(
     stored = _read_or_none(spark, rows_path, f"{NOTICE_DDL}, batch_key string")
     if stored is None:
         raise ValueError("no extract file yields a data row")
-    final = collapse_rare(stored.select(*NOTICE_COLUMNS), ["tipo_embargo", "estado_embargo"], rare_min, count_nulls=True)
+    final = collapse_rare(stored.select(*NOTICE_COLUMNS), RARE_RULE_COLUMNS, rare_min, count_nulls=True)
     write_notices(final, table_path)
     return read_notices(spark, table_path)
 

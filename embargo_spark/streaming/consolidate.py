@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from embargo_spark.operators.cleaning import collapse_rare, typed_notices
+from embargo_spark.operators.cleaning import RARE_RULE_COLUMNS, collapse_rare, typed_fields
 from embargo_spark.schema import NOTICE_COLUMNS, NOTICE_DDL
 from embargo_spark.sources.extracts import parse_rows
 from embargo_spark.sources.notices import read_notices, write_notices
@@ -29,7 +29,7 @@ def start(spark: SparkSession, landing: str, state: str, files_per_batch: int =
     )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        typed = typed_notices(parse_rows(batch), rare_min=0).withColumn("batch", F.lit(batch_id).cast("long"))
+        typed = typed_fields(parse_rows(batch)).withColumn("batch", F.lit(batch_id).cast("long"))
         (
             typed.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -51,7 +51,7 @@ def result(spark: SparkSession, state: str, rare_min: int = 10) -> DataFrame:
         rows = spark.read.schema(f"{NOTICE_DDL}, batch long").parquet(f"{state}/rows")
     except AnalysisException:
         return spark.createDataFrame([], NOTICE_DDL)
-    return collapse_rare(rows.select(*NOTICE_COLUMNS), ["tipo_embargo", "estado_embargo"], rare_min, count_nulls=True)
+    return collapse_rare(rows.select(*NOTICE_COLUMNS), RARE_RULE_COLUMNS, rare_min, count_nulls=True)
 
 
 def run(spark: SparkSession, landing: str, state: str) -> DataFrame:
