@@ -130,3 +130,12 @@ def test_result_tables_round_trip(spark):
         "predicciones_oficios_futuro": 6, "predicciones_demandados_futuro": 6, "resultados_clasificaciones": 8,
     }
     assert got["predicciones_oficios_futuro"][1] == 12
+
+
+def test_boosted_tree_forecast_path(spark):
+    sp, bt, fitted = forecasts.fitted_backtest(spark, _dir("sf0.001"), "oficios", model="gbt")
+    rows = bt.collect()
+    assert rows and all(r.pred >= 0 for r in rows)
+    fc = forecasts.model_forecast(sp, bt, "oficios", model="gbt").orderBy("horizonte_meses").collect()
+    assert [r.horizonte_meses for r in fc] == list(range(1, 13))
+    assert all(0 <= r.limite_inferior <= r.pred_oficios <= r.limite_superior for r in fc)
