@@ -26,9 +26,13 @@ def ranked_values(values: DataFrame, col: str) -> DataFrame:
     The sorted, tagged values are checkpointed so that both uses of them see
     the same partitions.
     """
+    # A random tie-breaker lets range partitioning split a run of equal
+    # values (one amount repeated on a third of the rows, say) over several
+    # tasks; ranks of equal values are interchangeable, and the sorted copy is
+    # checkpointed once, so the draw never changes a result.
     tagged = cut_lineage(
-        values.select(F.col(col).cast("double").alias("value"))
-        .orderBy("value")
+        values.select(F.col(col).cast("double").alias("value"), F.rand(42).alias("_tie"))
+        .orderBy("value", "_tie")
         .select(
             "value",
             F.spark_partition_id().alias("_pid"),

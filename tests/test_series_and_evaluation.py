@@ -146,3 +146,20 @@ def test_class_support_needs_two_classes_of_a_hundred(spark):
     rows += [("C",)] * 150
     got = {r.clase: r.kept for r in class_support(spark.createDataFrame(rows, "t string"), ["t"]).collect()}
     assert got == {"A": False, "B": True, "C": True}
+
+
+def test_exact_quantiles_with_a_dominant_value(spark):
+    from embargo_spark.operators.quantiles import exact_quantiles
+
+    values = [5.0] * 3000 + [float(i) for i in range(1, 6001)]
+    df = spark.createDataFrame([(v,) for v in values], "x double").repartition(7)
+    got = exact_quantiles(df, "x", {"q1": 0.25, "median": 0.5, "q3": 0.75})
+    ordered = sorted(values)
+
+    def quantile(p):
+        pos = p * (len(ordered) - 1)
+        lo = int(pos)
+        hi = min(lo + 1, len(ordered) - 1)
+        return ordered[lo] + (ordered[hi] - ordered[lo]) * (pos - lo)
+
+    assert got == {"q1": quantile(0.25), "median": quantile(0.5), "q3": quantile(0.75)}
