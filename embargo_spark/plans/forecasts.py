@@ -197,6 +197,27 @@ def keyed_forecast(spark: SparkSession, data_dir: str, key: dict, model: str = "
     return model_forecast(sp, bt, "oficios", keys, model)
 
 
+def keyed_backtest(spark: SparkSession, data_dir: str, key: dict, model: str = "glm") -> DataFrame:
+    """One shared count model's one-step-ahead backtest for every series of ``key``.
+
+    Series as in ``keyed_forecast``; the model is fitted on the training
+    years of all series at once and scored on each series' test-year months.
+    """
+    keys = list(key)
+    rollup = series.monthly_rollup(series_jobs.notices(spark, data_dir), key)
+    last = rollup.agg(F.max("month")).scalar()
+    ft = series.feature_table(series.fill_month_gaps(rollup, keys, end=last), keys)
+    sp = series.temporal_split(ft, "oficios", keys).cache()
+    bt, _ = forecast.backtest(sp, "oficios", keys, model)
+    return bt
+
+
+def keyed_backtest_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error metrics of the shared notice model's backtest for every bank's series."""
+    bt = keyed_backtest(spark, data_dir, series_jobs.bank_key())
+    return evaluation.error_metrics(bt, ["bank"]).drop("pearson_r")
+
+
 def keyed_notice_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twelve-month notice forecasts for every bank's series at once."""
     return keyed_forecast(spark, data_dir, series_jobs.bank_key())

@@ -139,3 +139,16 @@ def test_boosted_tree_forecast_path(spark):
     fc = forecasts.model_forecast(sp, bt, "oficios", model="gbt").orderBy("horizonte_meses").collect()
     assert [r.horizonte_meses for r in fc] == list(range(1, 13))
     assert all(0 <= r.limite_inferior <= r.pred_oficios <= r.limite_superior for r in fc)
+
+
+def test_keyed_backtest_metrics(spark):
+    from embargo_spark.plans import series as series_jobs
+
+    data = _dir("sf0.01")
+    metrics = {r.bank: r for r in forecasts.keyed_backtest_metrics(spark, data).collect()}
+    naive = {r.bank: r.n for r in series_jobs.keyed_error_metrics(spark, data).collect()}
+    # The fitted model needs three lags, the previous-month predictor one.
+    assert metrics and set(metrics) <= set(naive)
+    for bank, m in metrics.items():
+        assert 0 < m.n <= naive[bank]
+        assert m.rmse >= m.mae >= 0 and m.grade in {"Excelente", "Aceptable", "Mejorable"}
