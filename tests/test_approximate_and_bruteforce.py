@@ -9,7 +9,6 @@ import re
 from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
 
 import pytest
-from pyspark.sql import functions as F
 
 from embargo_spark.plans import classification, ingest, reports, series, storage
 from embargo_spark.schema import NOTICE_COLUMNS
