@@ -230,21 +230,33 @@ def _add_months(month: datetime.date, h: int) -> datetime.date:
 
 
 def initial_state(features: DataFrame, target: str, keys: list[str]) -> DataFrame:
-    """Last three usable target values per key, oldest first, left-padded with their mean."""
-    w = Window.partitionBy(*keys).orderBy(F.col("month").desc())
-    last3 = features.filter(usable(target)).withColumn("_back", F.row_number().over(w)).filter(F.col("_back") <= 3)
-    agg = last3.groupBy(*keys).agg(
-        F.max(F.when(F.col("_back") == 1, F.col(target))).cast("double").alias("_n1"),
-        F.max(F.when(F.col("_back") == 2, F.col(target))).cast("double").alias("_n2"),
-        F.max(F.when(F.col("_back") == 3, F.col(target))).cast("double").alias("_n3"),
-        F.avg(F.col(target).cast("double")).alias("_mean"),
-    )
-    return agg.select(
-        *keys,
-        F.coalesce("_n3", "_mean").alias("v1"),
-        F.coalesce("_n2", "_mean").alias("v2"),
-        F.col("_n1").alias("v3"),
+    """Last three usable target values per key, oldest first, left-padded with their mean.
+
+    A key with no usable month (a series shorter than four months) starts
+    from its latest values instead, so every series gets a forecast.
+    """
+    w = Window.partitionBy(*keys, "_usable").orderBy(F.col("month").desc())
+    ranked = (
+        features.withColumn("_usable", usable(target))
+        .withColumn("_back", F.row_number().over(w))
+        .filter(F.col("_back") <= 3)
     )
+    value = F.col(target).cast("double")
+    parts = [F.max(F.col("_usable").cast("int")).alias("_any")]
+    for flag, tag in ((True, "u"), (False, "a")):
+        mine = F.col("_usable") == F.lit(flag)
+        parts += [F.max(F.when(mine & (F.col("_back") == k), value)).alias(f"_{tag}{k}") for k in (1, 2, 3)]
+        parts.append(F.avg(F.when(mine, value)).alias(f"_{tag}mean"))
+    agg = ranked.groupBy(*keys).agg(*parts)
+
+    def pick(k: int, pad: bool) -> Column:
+        def one(tag: str) -> Column:
+            v = F.col(f"_{tag}{k}")
+            return F.coalesce(v, F.col(f"_{tag}mean")) if pad else v
+
+        return F.when(F.col("_any") == 1, one("u")).otherwise(one("a"))
+
+    return agg.select(*keys, pick(3, True).alias("v1"), pick(2, True).alias("v2"), pick(1, False).alias("v3"))
 
 
 def recursive_forecast(

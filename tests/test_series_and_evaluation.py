@@ -163,3 +163,27 @@ def test_exact_quantiles_with_a_dominant_value(spark):
         return ordered[lo] + (ordered[hi] - ordered[lo]) * (pos - lo)
 
     assert got == {"q1": quantile(0.25), "median": quantile(0.5), "q3": quantile(0.75)}
+
+
+def test_initial_state_pads_and_falls_back(spark):
+    from embargo_spark.operators.forecast import initial_state
+
+    rows = []
+    # Key "long": five months, the last two usable (all lags present).
+    for i, v in enumerate([1, 2, 3, 4, 5]):
+        lags = [None if i - k < 0 else float(i - k + 1) for k in (1, 2, 3)]
+        ma = None if i == 0 else 1.0
+        rows.append(("long", datetime.date(2024, i + 1, 1), v, *lags, ma))
+    # Key "short": one month only, never usable.
+    rows.append(("short", datetime.date(2024, 5, 1), 7, None, None, None, None))
+    schema = (
+        "k string, month date, oficios bigint, oficios_lag1 double, oficios_lag2 double, "
+        "oficios_lag3 double, oficios_ma3 double"
+    )
+    df = spark.createDataFrame(rows, schema)
+    for c in ("anio", "mes_num"):
+        df = df.withColumn(c, F.lit(1))
+    df = df.withColumn("mes_sin", F.lit(0.0)).withColumn("mes_cos", F.lit(1.0))
+    got = {r.k: (r.v1, r.v2, r.v3) for r in initial_state(df, "oficios", ["k"]).collect()}
+    assert got["long"] == (4.5, 4.0, 5.0)
+    assert got["short"] == (7.0, 7.0, 7.0)
