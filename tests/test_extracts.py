@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import io
 import os
 
 import pytest
@@ -133,3 +134,31 @@ def test_header_audit(spark):
     assert got[1] == ([], True)
     assert got[2] == (["identificacion", "tipo_carta"], False)
     assert got[3] == ([c for c in NOTICE_COLUMNS], False)
+
+
+def test_random_csv_rows_round_trip(spark):
+    import random
+
+    rng = random.Random(7)
+    alphabet = ["a", "B", "ñ", "É", " ", ",", '"', "1", ".", "-", "'"]
+    rows, expected = [(1, 1, HEADER)], {}
+    for i in range(400):
+        width = rng.choice([1, 5, 22, 23, 23, 23, 24, 26])
+        fields = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 6))) for _ in range(width)]
+        buf = io.StringIO()
+        csv.writer(buf, lineterminator="").writerow(fields)
+        line = buf.getvalue()
+        encoding = "utf-8" if i % 3 else "latin-1"
+        rows.append((1, i + 2, line.encode(encoding)))
+        expected[i + 2] = next(csv.reader([line]))
+    parsed = {r.line_no: r for r in extracts.parse_rows(_lines(spark, rows)).collect()}
+    for line_no, fields in expected.items():
+        r = parsed[line_no]
+        assert r.n_fields == len(fields)
+        got = [r[c] for c in NOTICE_COLUMNS]
+        assert len(got) == 23
+        if len(fields) <= 23:
+            assert got[: len(fields)] == fields and all(v == "" for v in got[len(fields):])
+        else:
+            k = len(fields) - 23
+            assert got == fields[:4] + [",".join(fields[4 : 5 + k])] + fields[5 + k :]
