@@ -25,6 +25,11 @@ from embargo_spark.sources import extracts
 from embargo_spark.sources.notices import read_notices, write_notices
 
 
+# Version of the stored batch rows and ledger; a change to how lines are typed
+# bumps it, so a resumed run never mixes rows typed by different rules.
+STATE_VERSION = 1
+
+
 def lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored extract line."""
     return read_table(spark, data_dir, "extract_lines")
@@ -178,5 +183,5 @@ def consolidate_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     repeated run skips files already recorded and ends with the same table.
     """
     tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
-    state = f"{checkpoint_root(spark)}/consolidate_incremental/{tag}"
+    state = f"{checkpoint_root(spark)}/consolidate_incremental/v{STATE_VERSION}/{tag}"
     return consolidate_incremental_into(lines(spark, data_dir), files(spark, data_dir), state)
