@@ -65,3 +65,27 @@ def test_category_is_idempotent(spark):
 def test_valid_month(spark):
     got = _one_col(spark, ["2023-7", "2024-13", "2024-01", "COLPATRIA", "2024-00", None], is_valid_month)
     assert got == [False, False, True, False, False, None]
+
+
+def test_coerce_amount_random_strings(spark):
+    import random
+    import re
+    from decimal import ROUND_HALF_UP, InvalidOperation
+
+    number = re.compile(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$")
+
+    def expected(text):
+        t = text.strip()
+        if not number.match(t):
+            return Decimal("0.00")
+        try:
+            value = Decimal(t).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+        except InvalidOperation:
+            return Decimal("0.00")
+        return value if abs(value) < Decimal("1e18") else Decimal("0.00")
+
+    rng = random.Random(11)
+    pieces = ["0", "1", "5", "9", ".", ",", "e", "E", "-", "+", " ", "N/D", "$", "12", "005"]
+    values = ["".join(rng.choice(pieces) for _ in range(rng.randint(0, 6))) for _ in range(600)]
+    got = _one_col(spark, values, coerce_amount)
+    assert [str(g) for g in got] == [str(expected(v)) for v in values]
