@@ -13,38 +13,21 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one stored Parquet table of ``data_dir``.
-
-    A table stored as a few large row groups scans as a few splits, which
-    would leave most cores idle in every per-row stage (parsing, cleaning,
-    model features).  When the scan yields fewer splits than half the
-    session's parallelism, its rows are spread round-robin once, right after
-    the scan.  Large tables arrive in many splits and are left untouched.
-    """
-    df = spark.read.parquet(table_path(data_dir, name))
-    parallelism = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * 2 <= parallelism:
-        df = df.repartition(parallelism)
-    return df
+    """Read one stored Parquet table of ``data_dir``."""
+    return spark.read.parquet(table_path(data_dir, name))
 
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Jobs that write intermediate tables, stream checkpoints or exports put them
-    below this folder, which a cluster points at shared storage so that the
-    files outlive any one executor.  When the setting is absent (a bare local
-    session) the folder below the SQL warehouse is used and registered as the
-    checkpoint folder, so both live in the same place.
+    below this folder, so that the files outlive any one executor.  There is no
+    fallback: a folder local to one machine would lose parts on a cluster.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        root = f"{warehouse.rstrip('/')}/_checkpoints"
-        spark.sparkContext.setCheckpointDir(root)
-    elif spark.sparkContext.getCheckpointDir() is None:
+        raise ValueError("Set spark.checkpoint.dir to a folder that the driver and all executors share.")
+    if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
@@ -58,3 +41,14 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the reliable checkpoint folder and drop its lineage."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` once as Parquet below the checkpoint root and return it as read back.
+
+    Later steps then read the stored columns they need instead of repeating the
+    work, and a lost executor costs no more than the tasks it was running.
+    """
+    path = work_path(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
