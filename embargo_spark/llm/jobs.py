@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from embargo_spark.llm import line_quality, simhash
+from embargo_spark.llm import line_quality, mixture, packing, simhash
 from embargo_spark.session import read_table
 
 
@@ -20,3 +22,22 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     found = simhash.near_duplicates(read_table(spark, data_dir, "documents"))
     digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
     return found.select(F.col("id").alias("doc_id"), digits.alias("fingerprint"), F.col("component").alias("component_id"))
+
+
+def mixture_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document the weighted mix of sources takes, and into which shards."""
+    taken = mixture.draws(read_table(spark, data_dir, "documents"))
+    by_doc = taken.groupBy("row", "id", "size", "source_size", "target").agg(
+        F.coalesce(F.sum("words"), F.lit(0)).cast("long").alias("taken"), F.sort_array(F.collect_list("shard")).alias("shards")
+    )
+    return by_doc.select(F.col("id").alias("doc_id"), "size", "source_size", "target", "taken", "shards")
+
+
+def ranks_file() -> str:
+    """The byte-level vocabulary in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every piece of every document lies in the packed training sequences."""
+    return packing.pack(read_table(spark, data_dir, "documents"), ranks_file()).withColumnRenamed("id", "doc_id")
