@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from embargo_spark.llm import line_quality, mixture, packing, simhash
+from embargo_spark.llm import language_id, line_quality, mixture, packing, secret_scan, simhash
 from embargo_spark.session import read_table
 
 
@@ -41,3 +41,26 @@ def ranks_file() -> str:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every piece of every document lies in the packed training sequences."""
     return packing.pack(read_table(spark, data_dir, "documents"), ranks_file()).withColumnRenamed("id", "doc_id")
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from two thirds of the labelled ones."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    model = language_id.fit(docs.filter(~held_out))
+    found = language_id.predict(model, docs).withColumnRenamed("id", "doc_id")
+    return found.select("doc_id", held_out.alias("held_out"), F.col("language").alias("lang_pred"), "score")
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credentials in every document: counts and checksum of the open ones, spans of all."""
+    found = secret_scan.secret_spans(read_table(spark, data_dir, "documents"))
+    plain = F.filter("spans", lambda s: s["layers"] == "")
+
+    def written(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def number(kind: str) -> Column:
+        return F.size(F.filter(plain, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select(F.col("id").alias("doc_id"), *map(number, secret_scan.KINDS), F.sha2(written(plain), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"))
