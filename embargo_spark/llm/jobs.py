@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from embargo_spark.llm import language_id, line_quality, mixture, packing, secret_scan, simhash
+from embargo_spark.llm import context_tree, language_id, line_quality, mixture, packing, secret_scan, simhash, word_counts
 from embargo_spark.session import read_table
 
 
@@ -64,3 +64,16 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.size(F.filter(plain, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
     return found.select(F.col("id").alias("doc_id"), *map(number, secret_scan.KINDS), F.sha2(written(plain), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability under word frequencies and under a context tree, learned from six sevenths."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    training = docs.filter(~held_out)
+    counts = word_counts.count_words(training)
+    words = word_counts.score_words(counts, docs).withColumnRenamed("score", "base_score")
+    scores = context_tree.score(context_tree.fit(training), docs)
+    return words.join(scores, "id").withColumnRenamed("id", "doc_id").select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(counts.total).cast("long").alias("train_tokens"), "base_score", "score", "n_bytes",
+    )
