@@ -7,10 +7,16 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from embargo_spark.llm import context_tree, language_id, line_quality, mixture, packing, secret_scan, simhash, word_counts
+from embargo_spark.llm import context_tree, language_id, line_quality, mixture, packing, passages, secret_scan, simhash, word_counts
 from embargo_spark.session import read_table
 
 
+def shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of fifty words or more that a document shares with another one."""
+    found = passages.repeated_passages(read_table(spark, data_dir, "documents"))
+    return found.withColumnRenamed("doc", "doc_id").withColumnRenamed("other", "other_doc_id")
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's text counts and whether the quality rules keep it."""
     verdicts = line_quality.judge(read_table(spark, data_dir, "documents"))

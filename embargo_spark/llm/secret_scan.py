@@ -193,3 +193,14 @@ def masked(text: Column) -> Column:
         return texts.map(mask, na_action="ignore")
 
     return run(text)
+
+
+def mask_secrets(docs: DataFrame, text: str = "text", chars: str = "n_chars") -> DataFrame:
+    """``docs`` with the credentials of every text masked; column ``chars``, if there is one, is counted anew where a text changed."""
+    names = docs.columns
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in names]).alias("_doc")).withColumn("_text", masked(F.col(f"_doc.{text}")))
+    new = {text: F.col("_text")}
+    if chars in names:
+        same = F.col("_text").eqNullSafe(F.col(f"_doc.{text}"))
+        new[chars] = F.when(same, F.col(f"_doc.{chars}")).otherwise(F.length("_text")).cast(docs.schema[chars].dataType)
+    return rows.select(*[new.get(c, F.col(f"_doc.`{c}`")).alias(c) for c in names])

@@ -169,3 +169,15 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", shi
     lowest = named.groupBy("group").agg(F.min("first").alias("component"))
     names = named.join(lowest, "group").select("fingerprint", "component")
     return marked.join(names, "fingerprint").select("id", "fingerprint", "component")
+
+
+def drop_near_duplicates(docs: DataFrame, text: str = "text", shingle: int = SHINGLE, radius: int = RADIUS) -> DataFrame:
+    """One row of each group of near duplicates, in the columns of ``docs``.
+
+    Rows are numbered first, so null and repeated ids need no special care.
+    """
+    names = docs.columns
+    held = stored(docs.select(F.monotonically_increasing_id().alias("_row"), F.struct(*[F.col(f"`{c}`") for c in names]).alias("_doc")), "deduplication_input")
+    groups = near_duplicates(held.select("_row", F.col(f"_doc.{text}").alias("_text")), "_row", "_text", shingle, radius)
+    copies = groups.filter("id != component").select(F.col("id").alias("_row"))
+    return held.join(copies, "_row", "left_anti").select(*[F.col(f"_doc.`{c}`").alias(c) for c in names])
