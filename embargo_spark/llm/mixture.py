@@ -36,7 +36,7 @@ WEIGHTS = (5, 2, 1)
 SHARE = 1.5
 MAX_PASSES = 2
 BLOCK_WORDS = 16_384
-SHARD_BLOCKS = 1_024
+SHARD_BLOCKS = 256
 BUCKET_ROWS = 4_000
 SEED = 11
 
@@ -154,6 +154,7 @@ def mix(docs: DataFrame, id: str = "doc_id", source: str = "source", text: str =
     numbered = held.select("_row", *[F.col(f"_doc.`{c}`").alias(a) for c, a in ((id, "_id"), (source, "_source"), (text, "_text"))])
     taken = draws(numbered, "_id", "_source", "_text", row="_row", **settings).filter(F.col("words").isNotNull())
     rows = held.join(taken.select("row", "size", "words", "shard", "place"), F.col("_row") == F.col("row"))
+    rows = rows.select("_doc", "size", "words", "shard", "place").repartition("shard").sortWithinPartitions("shard", "place")
     whole = F.col("words") == F.col("size")
     spaced = F.regexp_extract_all(F.col(f"_doc.{text}"), F.lit(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+"), F.lit(0))
     part = F.array_join(F.slice(spaced, F.lit(1), F.col("words").cast("int")), "")
@@ -161,5 +162,4 @@ def mix(docs: DataFrame, id: str = "doc_id", source: str = "source", text: str =
     new = {text: F.col("_text")}
     if chars in names:
         new[chars] = F.when(whole, F.col(f"_doc.{chars}")).otherwise(F.length("_text")).cast(docs.schema[chars].dataType)
-    rows = rows.repartition("shard").sortWithinPartitions("shard", "place")
     return rows.select(*[new.get(c, F.col(f"_doc.`{c}`")).alias(c) for c in names])
