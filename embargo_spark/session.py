@@ -50,5 +50,5 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     work, and a lost executor costs no more than the tasks it was running.
     """
     path = work_path(df.sparkSession, job)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
