@@ -11,8 +11,8 @@ from embargo_spark.schema import AMOUNT_TYPE
 # Client-flag tokens that mean "is a client", matched whole after trim and upper-case.
 CLIENT_TOKENS = ["1", "SI", "SÍ", "SI_ES_CLIENTE", "CLIENTE", "TRUE", "Y", "YES"]
 
-# Accepted date formats of the extracts, tried in order.
-DATE_FORMATS = ["yyyy-MM-dd", "yyyy-MM-dd HH:mm:ss"]
+# Accepted dates: a day, or a day and a time with up to six digits of a second.
+_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?)?$"
 
 # A plain or exponent-form decimal number with an optional sign.
 _NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
@@ -21,9 +21,8 @@ _NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 def coerce_amount(col: Column) -> Column:
     """Amount as decimal(20,2), rounded half up; unparseable or empty gives 0."""
     text = strip(col)
-    parsed = F.when(text.rlike(_NUMBER), text.try_cast("decimal(38,16)"))
-    rounded = F.round(parsed, 2).try_cast(AMOUNT_TYPE)
-    return F.coalesce(rounded, F.lit(0).cast(AMOUNT_TYPE))
+    parsed = F.when(text.rlike(_NUMBER), text.try_cast(AMOUNT_TYPE))
+    return F.coalesce(parsed, F.lit(0).cast(AMOUNT_TYPE))
 
 
 def client_flag(col: Column) -> Column:
@@ -32,8 +31,7 @@ def client_flag(col: Column) -> Column:
     return F.when(token.isin(CLIENT_TOKENS), F.lit(1)).otherwise(F.lit(0)).cast("int")
 
 
-def parse_timestamp(col: Column, formats: list[str] | None = None) -> Column:
-    """Timestamp without zone from the first format that parses; else null."""
+def parse_timestamp(col: Column) -> Column:
+    """Timestamp without zone, the same in every session's time zone; null for anything but a date."""
     text = strip(col)
-    parsed = [F.try_to_timestamp(text, F.lit(f)) for f in (formats or DATE_FORMATS)]
-    return F.coalesce(*parsed).cast("timestamp_ntz")
+    return F.when(text.rlike(_DATE), text.try_cast("timestamp_ntz"))

@@ -21,10 +21,10 @@ REPORT_COLUMNS = ["modelo", "clase", "precision", "recall", "f1", "soporte"]
 # Forest sizing per preset: split candidates and the memory one aggregation
 # pass may use per task.  Node statistics grow with features x candidates x
 # classes and every running task holds its own, so targets with hundreds of
-# classes (city, sender) use fewer candidates and smaller passes.
+# classes (city, sender) train in smaller passes.
 FOREST_SIZING = {
     "type": (128, 32), "status": (128, 32), "client": (128, 32),
-    "city": (32, 16), "sender": (32, 16),
+    "city": (128, 16), "sender": (128, 16),
 }
 MODELS = {
     "type": ("Tipo Embargo", "tipo_embargo", ["entidad_remitente", "mes_num", "montoaembargar", "estado_embargo", "es_cliente"], True, False),

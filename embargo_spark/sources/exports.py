@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-ISO_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss"
+ISO_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"
 
-_CSV = {"header": True, "encoding": "UTF-8", "quote": '"', "escape": '"'}
+_CSV = {"header": True, "encoding": "UTF-8", "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 def _counts(df: DataFrame, rows: int) -> DataFrame:

@@ -26,15 +26,16 @@ from embargo_spark.functions.text import strip
 from embargo_spark.schema import ADDRESS_POSITION, NOTICE_COLUMNS, NOTICE_WIDTH
 
 # A field: a quoted run (followed by a comma or the end) or any run without commas.
-_FIELD = r',("(?:[^"]|"")*"(?=,|$)|[^,]*)'
-_QUOTED = r'^"(?:[^"]|"")*"$'
+# Possessive repeats keep long quoted fields from using the stack.
+_FIELD = r',("[^"]*+(?:""[^"]*+)*+"(?=,|$)|[^,]*)'
+_QUOTED = r'^"[^"]*+(?:""[^"]*+)*+"$'
 
 
 def decoded_text(raw: Column) -> Column:
     """Text of a line: UTF-8 when valid, else Latin-1, minus one trailing CR."""
     utf8 = F.try_validate_utf8(raw.cast("string"))
     text = F.coalesce(utf8, F.decode(raw, "ISO-8859-1"))
-    return F.regexp_replace(text, "\r$", "")
+    return F.regexp_replace(text, r"\r\z", "")
 
 
 def decode_lines(lines: DataFrame) -> DataFrame:

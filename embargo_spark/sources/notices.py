@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from embargo_spark.schema import NOTICE_COLUMNS, NOTICE_SCHEMA
 
@@ -11,16 +12,18 @@ MAX_RECORDS_PER_FILE = 5_000_000
 
 
 def write_notices(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Replace the notice table at ``path``, partitioned by ``mes``.
+    """Replace the notice table at ``path``, partitioned by a copy of ``mes``.
 
-    No shuffle precedes the write: each task writes its own rows of each
-    month, and ``maxRecordsPerFile`` bounds file sizes.
+    The label itself stays in the files, since a partition value cannot be an
+    empty text.  Rows are rebalanced by month, so each month gets few files and
+    adaptive execution splits large ones.
     """
     (
-        df.select(*NOTICE_COLUMNS)
+        df.select(*NOTICE_COLUMNS, F.col("mes").alias("month"))
+        .hint("rebalance", "month")
         .write.mode("overwrite")
         .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
-        .partitionBy("mes")
+        .partitionBy("month")
         .format(fmt)
         .save(path)
     )

@@ -21,7 +21,7 @@ RESULT_SCHEMAS = {
     ),
 }
 
-_CSV = {"header": True, "quote": '"', "escape": '"', "encoding": "UTF-8"}
+_CSV = {"header": True, "quote": '"', "escape": '"', "encoding": "UTF-8", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 def write_result(df: DataFrame, path: str) -> None:

@@ -162,3 +162,12 @@ def test_random_csv_rows_round_trip(spark):
         else:
             k = len(fields) - 23
             assert got == fields[:4] + [",".join(fields[4 : 5 + k])] + fields[5 + k :]
+
+
+def test_long_quoted_fields_and_repeated_carriage_returns(spark):
+    from embargo_spark.sources.extracts import decoded_text, split_fields
+
+    df = spark.createDataFrame([('a,"' + "x, " * 40_000 + '",b',)], "line string")
+    assert [len(f) for f in df.select(split_fields(df.line)).first()[0]] == [1, 120_000, 1]
+    df = spark.createDataFrame([(b"a\r\r",)], "raw binary")
+    assert df.select(decoded_text(df.raw)).first()[0] == "a\r"

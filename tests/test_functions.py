@@ -89,3 +89,18 @@ def test_coerce_amount_random_strings(spark):
     values = ["".join(rng.choice(pieces) for _ in range(rng.randint(0, 6))) for _ in range(600)]
     got = _one_col(spark, values, coerce_amount)
     assert [str(g) for g in got] == [str(expected(v)) for v in values]
+
+
+def test_dates_keep_their_text_in_any_zone(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.createDataFrame([("2024-03-10 02:30:00.5",)], "v string")
+        assert df.select(parse_timestamp(df.v).cast("string")).first()[0] == "2024-03-10 02:30:00.5"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_amounts_are_rounded_once(spark):
+    df = spark.createDataFrame([("0.00499999999999999999",), ("0.005",)], "v string")
+    assert [float(r[0]) for r in df.select(coerce_amount(df.v)).collect()] == [0.0, 0.01]
