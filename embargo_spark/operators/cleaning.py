@@ -15,6 +15,7 @@ from embargo_spark.schema import (
     OTHER,
     REPORT_COLUMNS,
 )
+from embargo_spark.session import stored
 
 
 def normalize_categories(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
@@ -49,16 +50,14 @@ def collapse_rare(
     All columns are counted in one pass: the columns are unpivoted to
     (column, value) pairs and counted with a partial (map-side) aggregation,
     so a dominant value costs one counter per task, not a hot shuffle
-    partition.  Only the frequent values are joined back, one small lookup
-    per column, all served by the same aggregation.
+    partition.  The frequent values are stored as a small table, so Spark
+    knows its size before it plans the joins: while the table is below the
+    broadcast limit, the rows of ``df`` stay where they are.
     """
     cols = cols or MODEL_CATEGORY_COLUMNS
     long = df.select(*cols).unpivot([], cols, "_column", "_value")
-    frequent = (
-        long.groupBy("_column", "_value")
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .filter(F.col("_n") >= min_freq)
-    )
+    counts = long.groupBy("_column", "_value").agg(F.count(F.lit(1)).alias("_n"))
+    frequent = stored(counts.filter(F.col("_n") >= min_freq), "frequent_values")
     out = df
     for c in cols:
         lookup = frequent.filter(F.col("_column") == c).select(
@@ -114,12 +113,13 @@ def model_view(notices: DataFrame, min_freq: int = 10) -> DataFrame:
     return calendar_features(dated, "fecha_banco").select(*MODEL_VIEW_COLUMNS)
 
 
-def typed_fields(rows: DataFrame) -> DataFrame:
+def typed_fields(rows: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Typed, cleaned notices from 23 repaired text fields per extract row.
 
     Amounts, client flags and dates are parsed; the nine categories are
     normalised; other empty fields become null.  No whole-table rule is
-    applied, so batches of rows can be typed independently.
+    applied, so batches of rows can be typed independently.  ``keep`` names
+    further columns of ``rows`` to carry along.
     """
 
     def typed(c: str):
@@ -134,7 +134,7 @@ def typed_fields(rows: DataFrame) -> DataFrame:
             return category(col).alias(c)
         return empty_to_null(col).alias(c)
 
-    return rows.select(*[typed(c) for c in NOTICE_COLUMNS])
+    return rows.select(*(keep or []), *[typed(c) for c in NOTICE_COLUMNS])
 
 
 RARE_RULE_COLUMNS = ["tipo_embargo", "estado_embargo"]

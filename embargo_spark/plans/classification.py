@@ -11,7 +11,7 @@ from embargo_spark.operators import classify, evaluation
 from embargo_spark.operators.cleaning import model_view, report_view
 from embargo_spark.plans.cleaning import MODEL_VIEW_SQL
 from embargo_spark.plans.sql import REPORT_VIEW_CTE, canonical_type_sql
-from embargo_spark.session import cut_lineage, read_table, work_path
+from embargo_spark.session import cut_lineage, read_table, stored, work_path
 from embargo_spark.sources.results import read_result, write_result
 
 REPORT_COLUMNS = ["modelo", "clase", "precision", "recall", "f1", "soporte"]
@@ -89,7 +89,7 @@ def train_preset(
     """
     name, target, features, keep_rare_filter, weighted = MODELS[preset]
     if mv is None:
-        mv = view(spark, data_dir)
+        mv = stored(view(spark, data_dir), "model_view")
     codes = classify.label_encode(mv)
     data = classify.keep_supported_classes(mv, target) if keep_rare_filter else mv
     coded_inputs = [c for c in features if c in classify.CODED_COLUMNS]
@@ -103,10 +103,11 @@ def train_preset(
             return None
         data = data.join(classes.select(F.col("clase").alias(target), F.col("pos").alias("_label")), target)
     numeric = [f"{c}_code" if c in classify.CODED_COLUMNS else c for c in features]
-    # The model rows are materialised once: the exact split and the forest
-    # both read them several times, and a written copy keeps those plans short.
-    data = cut_lineage(data.select(*[F.col(c).cast("double").alias(c) for c in numeric], "_label", target))
-    split = cut_lineage(classify.stratified_split(data, target))
+    # The hash of the notice keeps rows with equal features apart, so that the
+    # split divides them like any others.
+    notice = F.xxhash64("id", "identificacion", "fecha_banco").alias("_notice")
+    data = stored(data.select(*[F.col(c).cast("double").alias(c) for c in numeric], "_label", target, notice), "model_rows")
+    split = stored(classify.stratified_split(data, target), "model_split")
     weight = None
     if weighted:
         pos_weight = classify.balance_weights(split.filter(~F.col("is_test")), target).select("pos_weight").scalar()
@@ -152,10 +153,10 @@ def classify_sender(spark: SparkSession, data_dir: str) -> DataFrame:
     return _report(spark, data_dir, "sender")
 
 
-def classification_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Class report of the type, status and client models with each model's matrix as JSON, stored and read back."""
+def fitted_class_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class report of the type, status and client models with each model's matrix as JSON."""
     parts = []
-    mv = cut_lineage(view(spark, data_dir))
+    mv = stored(view(spark, data_dir), "model_view")
     for preset in ("type", "status", "client"):
         trained = train_preset(spark, data_dir, preset, mv=mv)
         if trained is None:
@@ -166,8 +167,13 @@ def classification_results(spark: SparkSession, data_dir: str) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
+    return out
+
+
+def classification_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class report of the type, status and client models with each model's matrix as JSON, stored and read back."""
     path = work_path(spark, "resultados_clasificaciones")
-    write_result(out, path)
+    write_result(fitted_class_reports(spark, data_dir), path)
     return read_result(spark, path, "resultados_clasificaciones")
 
 

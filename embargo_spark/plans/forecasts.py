@@ -118,8 +118,25 @@ def fitted_backtest(spark: SparkSession, data_dir: str, target: str, model: str
 
 def _backtest_table(spark: SparkSession, data_dir: str, target: str) -> DataFrame:
     _, bt, _ = fitted_backtest(spark, data_dir, target)
-    table = bt.select("mes", F.col("real").cast("long").alias(f"real_{target}"), F.col("pred").alias(f"pred_{target}"))
-    return _store(table, f"predicciones_{target}_validacion")
+    return _store(backtest_columns(bt, target), f"predicciones_{target}_validacion")
+
+
+def backtest_columns(bt: DataFrame, target: str) -> DataFrame:
+    """Backtest rows under the column names of the stored table."""
+    return bt.select("mes", F.col("real").cast("long").alias(f"real_{target}"), F.col("pred").alias(f"pred_{target}"))
+
+
+def fitted_tables(spark: SparkSession, data_dir: str, target: str, horizon: int = HORIZON) -> dict[str, DataFrame]:
+    """Backtest and forecast of one target by table name; both empty where no backtest is possible."""
+    sp, bt, fitted = fitted_backtest(spark, data_dir, target)
+    if fitted is None or bt.isEmpty():
+        fc = spark.createDataFrame([], _forecast_schema([], f"pred_{target}"))
+    else:
+        fc = model_forecast(sp, bt, target, horizon=horizon)
+    return {
+        f"predicciones_{target}_validacion": backtest_columns(bt, target),
+        f"predicciones_{target}_futuro": fc,
+    }
 
 
 def oficios_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,7 +149,7 @@ def demandados_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return _backtest_table(spark, data_dir, "demandados")
 
 
-def model_forecast(sp: DataFrame, bt: DataFrame, target: str, keys: list[str] | None = None, model: str = "glm") -> DataFrame:
+def model_forecast(sp: DataFrame, bt: DataFrame, target: str, keys: list[str] | None = None, model: str = "glm", horizon: int = HORIZON) -> DataFrame:
     """Refit on all usable rows, forecast recursively and add bounds from the backtest's residual scale."""
     keys = keys or []
     pred = f"pred_{target}"
@@ -141,7 +158,7 @@ def model_forecast(sp: DataFrame, bt: DataFrame, target: str, keys: list[str] |
     fitted = forecast.fit(usable_rows, target, model)
     if fitted is None:
         return spark.createDataFrame([], _forecast_schema(keys, pred))
-    fc = forecast.recursive_forecast(sp, fitted, target, keys, HORIZON)
+    fc = forecast.recursive_forecast(sp, fitted, target, keys, horizon)
     history = usable_rows.select(*keys, F.col(target).alias("value"))
     scale = evaluation.residual_scale(bt, history, keys)
     cond: Column = F.lit(True)
@@ -162,12 +179,8 @@ def _forecast_schema(keys: list[str], pred: str) -> str:
 
 
 def _forecast_table(spark: SparkSession, data_dir: str, target: str) -> DataFrame:
-    sp, bt, fitted = fitted_backtest(spark, data_dir, target)
-    if fitted is None or bt.isEmpty():
-        fc = spark.createDataFrame([], _forecast_schema([], f"pred_{target}"))
-    else:
-        fc = model_forecast(sp, bt, target)
-    return _store(fc, f"predicciones_{target}_futuro")
+    name = f"predicciones_{target}_futuro"
+    return _store(fitted_tables(spark, data_dir, target)[name], name)
 
 
 def oficios_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

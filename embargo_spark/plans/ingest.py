@@ -11,23 +11,22 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from embargo_spark.functions.values import client_flag as client_flag_expr
 from embargo_spark.functions.values import coerce_amount as coerce_amount_expr
 from embargo_spark.functions.values import parse_timestamp
 from embargo_spark.operators.cleaning import RARE_RULE_COLUMNS, collapse_rare, typed_fields
-from embargo_spark.schema import NOTICE_COLUMNS, NOTICE_DDL, NOTICE_SCHEMA
-from embargo_spark.session import checkpoint_root, read_table, work_path
+from embargo_spark.schema import NOTICE_COLUMNS, NOTICE_DDL
+from embargo_spark.session import read_existing, read_table, stored, table_folder
 from embargo_spark.sources import extracts
 from embargo_spark.sources.notices import read_notices, write_notices
 
 
 # Version of the stored batch rows and ledger; a change to how lines are typed
 # bumps it, so a resumed run never mixes rows typed by different rules.
-STATE_VERSION = 1
+STATE_VERSION = 2
 
 
 def lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,89 +88,75 @@ def parse_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def consolidate(lines_df: DataFrame, out: str, rare_min: int = 10) -> DataFrame:
-    """Consolidate extract lines into the notice table at ``out`` and read it back.
+    """Consolidate extract lines into the table ``out/notices``, replacing it, and read it back.
 
     Lines are parsed and typed once and staged as Parquet in this run's work
-    folder; the rare-value counts read only the two columns they need from
-    that columnar copy, and the final table is written from it, so no line
-    is parsed twice and a retried final write does not re-parse.  Fails when
-    no file yields a data row.
+    folder, from which the rare values are counted and the table is written.
+    ``out/file_counts`` tells per file how many rows were read, padded and
+    folded.  Fails when no file yields a data row.
     """
     spark = lines_df.sparkSession
-    staged = work_path(spark, "consolidate_rows")
-    typed_fields(extracts.parse_rows(lines_df)).write.mode("overwrite").parquet(staged)
-    rows = spark.read.schema(NOTICE_SCHEMA).parquet(staged)
-    if rows.isEmpty():
+    staged = stored(typed_fields(extracts.parse_rows(lines_df), keep=["file_id", "repair"]), "consolidate_rows")
+    if staged.isEmpty():
         raise ValueError("no extract file yields a data row")
-    write_notices(collapse_rare(rows, RARE_RULE_COLUMNS, rare_min, count_nulls=True), out)
-    return read_notices(spark, out)
+    extracts.repair_counts(staged).write.mode("overwrite").parquet(f"{out}/file_counts")
+    notices = collapse_rare(staged.select(*NOTICE_COLUMNS), RARE_RULE_COLUMNS, rare_min, count_nulls=True)
+    write_notices(notices, f"{out}/notices")
+    return read_notices(spark, f"{out}/notices")
 
 
 def consolidate_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All extract files consolidated into a freshly written notice table."""
-    return consolidate(lines(spark, data_dir), work_path(spark, "notices"))
-
-
-def pending_batches(files_df: DataFrame, ledger: DataFrame | None, batch_files: int) -> DataFrame:
-    """Files not yet consolidated, in arrival order, numbered into batches."""
-    todo = files_df.select("file_id", "received_at")
-    if ledger is not None:
-        todo = todo.join(ledger.select("file_id"), "file_id", "left_anti")
-    order = Window.orderBy("received_at", "file_id")
-    return todo.withColumn("batch", F.floor((F.row_number().over(order) - 1) / batch_files).cast("long"))
-
-
-def _read_or_none(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return None
+    """All extract files consolidated into the notice table, which every run replaces."""
+    return consolidate(lines(spark, data_dir), table_folder(spark, "consolidated", data_dir))
 
 
 def consolidate_incremental_into(
     lines_df: DataFrame,
     files_df: DataFrame,
     state: str,
-    batch_files: int = 1,
+    batch_files: int = 100,
     max_batches: int | None = None,
     rare_min: int = 10,
 ) -> DataFrame:
     """Consolidate files not yet recorded under ``state``, then rebuild the notice table.
 
-    Each batch writes its typed rows (before the rare-value rule) into its own
-    partition of ``state/rows`` with dynamic partition overwrite, then records
-    its files in ``state/ledger``.  A batch interrupted before its ledger
-    entry is simply redone and overwrites its own partition, so no row is
-    lost or written twice.  The rare-value rule is recounted over all rows
-    when the table ``state/notices`` is rebuilt.  ``max_batches`` stops early
-    (as an interrupted run would).
+    Files are taken in order of arrival, ``batch_files`` at a time.  A batch
+    writes its typed rows (before the rare-value rule) into its own partition
+    of ``state/rows`` and then records its files in ``state/ledger``.  Only
+    batches named in the ledger count, so rows of an interrupted batch are
+    ignored, whichever files the next one takes.  The rare-value rule is
+    recounted over all rows when the table ``state/notices`` is rebuilt.
+    ``max_batches`` stops early (as an interrupted run would).
     """
     spark = lines_df.sparkSession
     ledger_path, rows_path, table_path = f"{state}/ledger", f"{state}/rows", f"{state}/notices"
-    ledger = _read_or_none(spark, ledger_path, "file_id bigint, batch_key string")
-    plan = pending_batches(files_df, ledger, batch_files).cache()
-    batches = [r["batch"] for r in plan.select("batch").distinct().orderBy("batch").collect()]
-    for i, b in enumerate(batches):
-        if max_batches is not None and i >= max_batches:
+    ledger_schema = "file_id bigint, batch_key string"
+    done = 0
+    while max_batches is None or done < max_batches:
+        ledger = read_existing(spark, ledger_path, ledger_schema)
+        todo = files_df if ledger is None else files_df.join(ledger, "file_id", "left_anti")
+        ids = [r["file_id"] for r in todo.orderBy("received_at", "file_id").limit(batch_files).select("file_id").collect()]
+        if not ids:
             break
-        batch_files_df = plan.filter(F.col("batch") == b).select("file_id")
-        ids = sorted(r["file_id"] for r in batch_files_df.collect())
-        key = hashlib.sha1(",".join(map(str, ids)).encode()).hexdigest()[:16]
-        batch_lines = lines_df.join(F.broadcast(batch_files_df), "file_id", "left_semi")
-        rows = extracts.parse_rows(batch_lines)
-        typed = typed_fields(rows).withColumn("batch_key", F.lit(key))
+        key = hashlib.sha1(",".join(map(str, sorted(ids))).encode()).hexdigest()[:16]
+        # Literal ids let the scan skip row groups of other files.
+        typed = typed_fields(extracts.parse_rows(lines_df.filter(F.col("file_id").isin(ids))))
         (
-            typed.write.mode("overwrite")
+            typed.withColumn("batch_key", F.lit(key))
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("batch_key")
             .parquet(rows_path)
         )
-        batch_files_df.select("file_id", F.lit(key).alias("batch_key")).write.mode("append").parquet(ledger_path)
-    plan.unpersist()
-    stored = _read_or_none(spark, rows_path, f"{NOTICE_DDL}, batch_key string")
-    if stored is None:
+        spark.createDataFrame([(i, key) for i in ids], ledger_schema).write.mode("append").parquet(ledger_path)
+        done += 1
+    ledger = read_existing(spark, ledger_path, ledger_schema)
+    rows = read_existing(spark, rows_path, f"{NOTICE_DDL}, batch_key string")
+    if ledger is not None and rows is not None:
+        rows = rows.join(ledger.select("batch_key").distinct(), "batch_key", "left_semi")
+    if ledger is None or rows is None or rows.isEmpty():
         raise ValueError("no extract file yields a data row")
-    final = collapse_rare(stored.select(*NOTICE_COLUMNS), RARE_RULE_COLUMNS, rare_min, count_nulls=True)
+    final = collapse_rare(rows.select(*NOTICE_COLUMNS), RARE_RULE_COLUMNS, rare_min, count_nulls=True)
     write_notices(final, table_path)
     return read_notices(spark, table_path)
 
@@ -182,6 +167,5 @@ def consolidate_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     The state folder is fixed per data folder below the checkpoint root, so a
     repeated run skips files already recorded and ends with the same table.
     """
-    tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
-    state = f"{checkpoint_root(spark)}/consolidate_incremental/v{STATE_VERSION}/{tag}"
+    state = table_folder(spark, f"consolidate_incremental/v{STATE_VERSION}", data_dir)
     return consolidate_incremental_into(lines(spark, data_dir), files(spark, data_dir), state)

@@ -2,21 +2,23 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from embargo_spark.operators.cleaning import report_view
 from embargo_spark.plans import classification, forecasts, series
 from embargo_spark.schema import NOTICE_COLUMNS
-from embargo_spark.session import read_table, work_path
+from embargo_spark.session import read_table, table_folder, work_path
 from embargo_spark.sources import exports
 from embargo_spark.sources.notices import read_notices, write_notices
-from embargo_spark.sources.results import read_result, write_result
+from embargo_spark.sources.results import read_result, read_results, write_result, write_results
 
 
 def store_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the notice table partitioned by month label, replacing any copy, and read it back typed."""
-    path = work_path(spark, "stored_notices")
+    path = table_folder(spark, "stored_notices", data_dir)
     write_notices(read_table(spark, data_dir, "notices"), path)
     return read_notices(spark, path)
 
@@ -62,3 +64,25 @@ def store_result_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     for c in counts[1:]:
         out = out.unionByName(c)
     return out
+
+
+def train_and_predict(spark: SparkSession, data_dir: str, horizon: int = 12) -> DataFrame:
+    """Fit all models and replace the five result tables in one folder; returns their rows.
+
+    ``tabla`` names the table of a row, ``real`` and ``pred`` hold its actual and
+    predicted figures, and columns that the table lacks are null.
+    """
+    tables = {"resultados_clasificaciones": classification.fitted_class_reports(spark, data_dir)}
+    for target in ("oficios", "demandados"):
+        tables |= forecasts.fitted_tables(spark, data_dir, target, horizon)
+    folder = table_folder(spark, "fitted_results", data_dir)
+    write_results(tables, folder)
+    parts = []
+    for name, table in read_results(spark, folder).items():
+        plain = {c: c.split("_")[0] for c in table.columns if c.startswith(("real_", "pred_"))}
+        parts.append(table.withColumnsRenamed(plain).withColumn("tabla", F.lit(name)))
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    return rows.select(
+        "tabla", "mes", "real", "pred", "limite_inferior", "limite_superior", "nivel_confianza", "horizonte_meses",
+        "modelo", "clase", "precision", "recall", "f1", "soporte", "matriz_confusion", "clases_matriz",
+    )

@@ -19,11 +19,12 @@ Parsing rules:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from embargo_spark.functions.text import strip
 from embargo_spark.schema import ADDRESS_POSITION, NOTICE_COLUMNS, NOTICE_WIDTH
+from embargo_spark.session import stored
 
 # A field: a quoted run (followed by a comma or the end) or any run without commas.
 # Possessive repeats keep long quoted fields from using the stack.
@@ -31,6 +32,52 @@ _FIELD = r',("[^"]*+(?:""[^"]*+)*+"(?=,|$)|[^,]*)'
 _QUOTED = r'^"[^"]*+(?:""[^"]*+)*+"$'
 
 
+def read_lines(spark: SparkSession, paths: str | list[str], pattern: str = "*.csv") -> DataFrame:
+    """(file_id, line_no, raw) for every line of the uncompressed extract files at ``paths``.
+
+    ``paths`` is a folder, a path, a glob or a list of them; inside folders,
+    only names matching ``pattern`` are read.  Files are named by their number
+    (``17.csv``); another name gives the hash of its path as ``file_id``.  Lines
+    end at newline bytes alone and keep all other bytes.  Raises when no file
+    matches.
+
+    Large files are read in blocks by many tasks.  A line's number is its place
+    in its block plus the lines of earlier blocks, which takes one row per block.
+    Spark's text reader drops a UTF-8 byte-order mark at the start of a file;
+    the file is then three bytes longer than its lines, and the mark is put back.
+    """
+    files = spark.read.option("lineSep", "\n").option("pathGlobFilter", pattern).text(paths)
+    if not files.inputFiles():
+        raise FileNotFoundError(f"no extract file matches {paths}")
+    place = F.monotonically_increasing_id().alias("_place")
+    staged = stored(
+        files.select(
+            F.col("_metadata.file_path").alias("_path"), F.col("_metadata.file_size").alias("_size"),
+            F.col("_metadata.file_block_start").alias("_block"), place, F.col("value").cast("binary").alias("raw"),
+        ),
+        "extract_lines",
+    )
+    blocks = staged.groupBy("_path", "_block").agg(
+        F.min("_place").alias("_first"), F.count(F.lit(1)).alias("_n"),
+        F.max("_size").alias("_size"), F.sum(F.length("raw") + F.lit(1)).alias("_bytes"),
+    )
+    file = Window.partitionBy("_path")
+    blocks = blocks.select(
+        "_path", "_block",
+        (F.sum("_n").over(file.orderBy("_block")) - F.col("_n") - F.col("_first") + 1).alias("_shift"),
+        # A missing last newline makes the difference one smaller.
+        (F.col("_size") - F.sum("_bytes").over(file) >= 2).alias("_marked"),
+    )
+    line_no = (F.col("_place") + F.col("_shift")).cast("int")
+    number = F.regexp_extract("_path", r"/(\d+)\.[^/]*$", 1).try_cast("bigint")
+    marked = F.col("_marked") & (line_no == 1)
+    return staged.drop("_size").join(blocks, ["_path", "_block"]).select(
+        F.coalesce(number, F.xxhash64("_path")).alias("file_id"),
+        line_no.alias("line_no"),
+        F.when(marked, F.concat(F.lit(b"\xef\xbb\xbf"), F.col("raw"))).otherwise(F.col("raw")).alias("raw"),
+    )
+
+
 def decoded_text(raw: Column) -> Column:
     """Text of a line: UTF-8 when valid, else Latin-1, minus one trailing CR."""
     utf8 = F.try_validate_utf8(raw.cast("string"))
@@ -91,6 +138,15 @@ def parse_rows(lines: DataFrame) -> DataFrame:
     )
 
 
+def repair_counts(rows: DataFrame) -> DataFrame:
+    """Per file of ``parse_rows``: data rows read, padded and folded."""
+    return rows.groupBy("file_id").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("repair") == "padded").alias("padded"),
+        F.count_if(F.col("repair") == "folded").alias("folded"),
+    )
+
+
 def ingest_audit(files: DataFrame, lines: DataFrame) -> DataFrame:
     """Per file: lines read, data rows, padded rows, folded rows and rows kept (zeros when empty)."""
     per_line = lines.select(

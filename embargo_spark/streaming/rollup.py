@@ -8,16 +8,16 @@ arriving months late simply updates its own month.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from embargo_spark.functions.calendar import month_start
 from embargo_spark.schema import NOTICE_SCHEMA
+from embargo_spark.session import read_existing
 
 
-def start(spark: SparkSession, landing: str, state: str, files_per_batch: int = 1) -> StreamingQuery:
+def start(spark: SparkSession, landing: str, state: str, files_per_batch: int = 100) -> StreamingQuery:
     """Start folding notice files of ``landing`` (a folder or a glob of folders) into the rollup state; stops when caught up."""
     notices = spark.readStream.schema(NOTICE_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
 
@@ -46,10 +46,9 @@ def start(spark: SparkSession, landing: str, state: str, files_per_batch: int =
 
 def result(spark: SparkSession, state: str) -> DataFrame:
     """Current per-month figures: notices with an id, distinct defendants, amount."""
-    try:
-        counts = spark.read.schema("month date, notices long, amount decimal(38,2), batch long").parquet(f"{state}/counts")
-        pairs = spark.read.schema("month date, identificacion string, batch long").parquet(f"{state}/pairs")
-    except AnalysisException:
+    counts = read_existing(spark, f"{state}/counts", "month date, notices long, amount decimal(38,2), batch long")
+    pairs = read_existing(spark, f"{state}/pairs", "month date, identificacion string, batch long")
+    if counts is None or pairs is None:
         return spark.createDataFrame([], "month date, notices bigint, defendants bigint, amount decimal(38,2)")
     totals = counts.groupBy("month").agg(
         F.sum("notices").cast("long").alias("notices"), F.sum("amount").cast("decimal(38,2)").alias("amount")
