@@ -18,7 +18,6 @@ from pyspark.ml.regression import GBTRegressor, GeneralizedLinearRegression, Gen
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from embargo_spark.functions.calendar import month_label
 from embargo_spark.operators.series import MODEL_FEATURES
 from embargo_spark.session import cut_lineage
 
@@ -272,7 +271,7 @@ def recursive_forecast(
     unrounded.  The state is one row per series; every step appends its
     prediction as a column ``p<h>`` and shifts the three lag values, so the
     whole recursion is one linear plan over the state, run by a single job,
-    and the predictions are unpivoted to one row per horizon at the end.
+    and the predictions become one row per horizon at the end.
     Output: keys, ``mes``, ``horizonte_meses`` and ``pred``.
     """
     keys = keys or []
@@ -299,11 +298,10 @@ def recursive_forecast(
         )
         carried.append(f"p{h}")
     final = cut_lineage(state.select(*keys, *carried))
-    long = final.unpivot(keys, carried, "_h", "pred")
-    h_num = F.regexp_extract(F.col("_h"), r"([0-9]+)", 1).cast("int")
-    return long.select(
-        *keys,
-        month_label(F.add_months(F.lit(last_month), h_num)).alias("mes"),
-        h_num.alias("horizonte_meses"),
-        "pred",
-    )
+    steps = []
+    for h in range(1, horizon + 1):
+        month = _add_months(last_month, h)
+        steps.append(F.struct(
+            F.lit(f"{month:%Y-%m}").alias("mes"), F.lit(h).alias("horizonte_meses"), F.col(f"p{h}").alias("pred")
+        ))
+    return final.select(*keys, F.explode(F.array(*steps)).alias("_step")).select(*keys, "_step.*")
