@@ -171,3 +171,35 @@ def test_long_quoted_fields_and_repeated_carriage_returns(spark):
     assert [len(f) for f in df.select(split_fields(df.line)).first()[0]] == [1, 120_000, 1]
     df = spark.createDataFrame([(b"a\r\r",)], "raw binary")
     assert df.select(decoded_text(df.raw)).first()[0] == "a\r"
+
+
+def test_files_are_read_line_by_line_with_every_byte(spark, tmp_path):
+    files = {
+        1: b"\xef\xbb\xbfID,CIUDAD\r\n1,BOGOT\xc1\r\n\n2,\xc3\xb1\n",
+        2: b"ID\n" + b"".join(b"%d,x\n" % i for i in range(5_000)) + b"last",
+        3: b"\xef\xbb\xbfno newline",
+        4: b"",
+    }
+    for number, content in files.items():
+        (tmp_path / f"{number}.csv").write_bytes(content)
+    (tmp_path / "notes.txt").write_text("no extract")
+    want = {
+        (number, i): line
+        for number, content in files.items()
+        for i, line in enumerate(content.removesuffix(b"\n").split(b"\n") if content else [], 1)
+    }
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        for paths in (str(tmp_path), f"{tmp_path}/*.csv", [f"{tmp_path}/{n}.csv" for n in files]):
+            got = extracts.read_lines(spark, paths).collect()
+            assert len(got) == len(want)
+            assert {(r["file_id"], r["line_no"]): bytes(r["raw"]) for r in got} == want
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_reading_no_file_is_an_error(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("no extract")
+    with pytest.raises(FileNotFoundError):
+        extracts.read_lines(spark, str(tmp_path))

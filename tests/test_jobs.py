@@ -13,6 +13,8 @@ from embargo_spark.operators import filters
 from embargo_spark.plans import classification, forecasts, ingest, reports, storage
 from embargo_spark.schema import NOTICE_COLUMNS
 from embargo_spark.session import work_path
+from embargo_spark.sources import extracts
+from embargo_spark.sources.results import RESULT_SCHEMAS
 from tests.conftest import data_root
 
 
@@ -27,7 +29,7 @@ def _bag(df):
 def test_store_notices_round_trip(spark):
     back = storage.store_notices(spark, _dir("odd"))
     original = spark.read.parquet(os.path.join(_dir("odd"), "notices.parquet"))
-    assert back.schema == original.select(*NOTICE_COLUMNS).schema or back.columns == NOTICE_COLUMNS
+    assert back.dtypes == original.select(*NOTICE_COLUMNS).dtypes
     assert _bag(back) == _bag(original)
 
 
@@ -152,3 +154,37 @@ def test_keyed_backtest_metrics(spark):
     for bank, m in metrics.items():
         assert 0 < m.n <= naive[bank]
         assert m.rmse >= m.mae >= 0 and m.grade in {"Excelente", "Aceptable", "Mejorable"}
+
+
+def test_consolidating_twice_leaves_one_copy_and_counts_each_file(spark):
+    lines, files = ingest.lines(spark, _dir("sf0.001")), ingest.files(spark, _dir("sf0.001"))
+    out = work_path(spark, "test_twice")
+    first = _bag(ingest.consolidate(lines, out))
+    assert _bag(ingest.consolidate(lines, out)) == first
+    counts = spark.read.parquet(f"{out}/file_counts").select("file_id", "rows", "padded", "folded")
+    audit = extracts.ingest_audit(files, lines).filter("rows > 0").select("file_id", "rows", "padded", "folded")
+    assert sorted(counts.collect()) == sorted(audit.collect())
+
+
+def test_rows_of_an_interrupted_batch_do_not_count(spark):
+    lines, files = ingest.lines(spark, _dir("sf0.01")), ingest.files(spark, _dir("sf0.01"))
+    full = _bag(ingest.consolidate(lines, work_path(spark, "test_full")))
+    state = work_path(spark, "test_interrupted")
+    ingest.consolidate_incremental_into(lines, files, state, batch_files=1, max_batches=1)
+    # Made up for the test: a batch that wrote its rows but not its ledger entry.
+    rows = spark.read.parquet(f"{state}/rows")
+    rows.withColumn("batch_key", F.lit("stopped")).write.mode("append").partitionBy("batch_key").parquet(f"{state}/rows")
+    assert _bag(ingest.consolidate_incremental_into(lines, files, state)) == full
+
+
+def test_one_job_fits_all_result_tables(spark):
+    rows = storage.train_and_predict(spark, _dir("sf0.001"), horizon=3).collect()
+    by_table = {name: [r for r in rows if r["tabla"] == name] for name in RESULT_SCHEMAS}
+    assert all(by_table.values())
+    for target in ("oficios", "demandados"):
+        future = by_table[f"predicciones_{target}_futuro"]
+        assert sorted(r["horizonte_meses"] for r in future) == [1, 2, 3]
+        assert all(0 <= r["limite_inferior"] <= r["pred"] <= r["limite_superior"] for r in future)
+    for r in by_table["resultados_clasificaciones"]:
+        matrix, classes = json.loads(r["matriz_confusion"]), json.loads(r["clases_matriz"])
+        assert sum(matrix[classes.index(r["clase"])]) == r["soporte"]
