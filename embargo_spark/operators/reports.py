@@ -389,3 +389,41 @@ def facet_options(view: DataFrame) -> DataFrame:
     )
     order = Window.partitionBy("facet").orderBy("_key", "value")
     return keyed.filter(keep).select("facet", "value", F.row_number().over(order).cast("int").alias("position"))
+
+
+def dashboard_cube(view: DataFrame) -> DataFrame:
+    """Additive key figures per combination of the six filters; null is a value of its own."""
+    kind = F.upper(F.col("tipo_embargo"))
+    return view.groupBy(
+        F.upper(strip(F.col("entidad_bancaria"))).alias("bank"), "ciudad",
+        canonical_status(F.col("estado_embargo")).alias("status"), canonical_type(F.col("tipo_embargo")).alias("type"),
+        document_class(F.col("tipo_documento")).alias("document"), "mes",
+    ).agg(
+        F.count(F.lit(1)).alias("notices"),
+        F.coalesce(F.sum("montoaembargar"), F.lit(0)).cast(AMOUNT_SUM_TYPE).alias("amount_total"),
+        F.count_if(F.upper(strip(F.col("estado_embargo"))) == "ACTIVO").alias("active"),
+        F.count_if(F.col("es_cliente") == 1).alias("clients"),
+        F.count_if(kind.contains("JUDICIAL")).alias("judicial"),
+        F.count_if(kind.contains("COACTIVO")).alias("coactivo"),
+    )
+
+
+def open_garnishments(notices: DataFrame) -> DataFrame:
+    """Per defendant, the garnishments that no release of the same sender and bank has lifted since.
+
+    Releases are reduced to the latest per defendant, sender and bank before
+    the join, so repeated releases multiply nothing.  A garnishment without
+    sender, bank or date matches no release and stays open.
+    """
+    rows = notices.select(
+        F.regexp_replace("identificacion", r"(?U)[.\s]", "").alias("defendant"), "entidad_remitente", "entidad_bancaria",
+        "fecha_banco", "montoaembargar", document_class(F.col("tipo_documento")).alias("_class"),
+    ).filter(F.col("defendant") != "")
+    same = ["defendant", "entidad_remitente", "entidad_bancaria"]
+    released = rows.filter(F.col("_class") == "Desembargo").groupBy(*same).agg(F.max("fecha_banco").alias("_released"))
+    garnished = rows.filter(F.col("_class") == "Embargo").join(released, same, "left")
+    still_open = garnished.filter(~F.coalesce(F.col("_released") >= F.col("fecha_banco"), F.lit(False)))
+    return still_open.groupBy("defendant").agg(
+        F.count(F.lit(1)).alias("notices"), F.sum("montoaembargar").cast(AMOUNT_SUM_TYPE).alias("amount"),
+        F.sort_array(F.collect_set("entidad_bancaria")).alias("banks"), F.min("fecha_banco").alias("since"),
+    )

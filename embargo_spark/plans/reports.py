@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from embargo_spark.operators import cleaning, filters, reports
 from embargo_spark.plans.sql import (
+    NORMALIZED_CTE,
     NOTICE_SELECT,
     REPORT_VIEW_CTE,
     canonical_status_sql,
@@ -14,7 +15,7 @@ from embargo_spark.plans.sql import (
     strip_sql,
     valid_month_sql,
 )
-from embargo_spark.session import read_table
+from embargo_spark.session import read_table, table_folder
 
 # A dashboard request: the facet selection and the search term used by the
 # filtered reports below unless the caller passes its own.
@@ -315,3 +316,38 @@ BANK_RANKING_SQL = (
     "WHERE upper(" + strip_sql("entidad_bancaria") + ") IN ('FALABELLA','COLPATRIA','COOPCENTRAL','SANTANDER') GROUP BY 1) "
     "SELECT bank, n, CAST(row_number() OVER (ORDER BY n DESC, bank) AS INTEGER) AS rank FROM c"
 )
+
+
+def dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Key figures for every combination of the dashboard's filters, stored so that selections need no notices."""
+    path = table_folder(spark, "dashboard_cube", data_dir)
+    cube = reports.dashboard_cube(view(spark, data_dir))
+    cube.write.mode("overwrite").parquet(path)
+    return spark.read.schema(cube.schema).parquet(path)
+
+
+DASHBOARD_CUBE_SQL = (
+    f"WITH {REPORT_VIEW_CTE} SELECT upper({strip_sql('entidad_bancaria')}) AS bank, ciudad, "
+    f"{canonical_status_sql('estado_embargo')} AS status, {canonical_type_sql('tipo_embargo')} AS type, "
+    f"{document_class_sql('tipo_documento')} AS document, mes, count(*) AS notices, sum(montoaembargar) AS amount_total, "
+    f"count(*) FILTER (WHERE upper({strip_sql('estado_embargo')}) = 'ACTIVO') AS active, "
+    "count(*) FILTER (WHERE es_cliente = 1) AS clients, "
+    "count(*) FILTER (WHERE contains(upper(tipo_embargo), 'JUDICIAL')) AS judicial, "
+    "count(*) FILTER (WHERE contains(upper(tipo_embargo), 'COACTIVO')) AS coactivo FROM rv GROUP BY 1, 2, 3, 4, 5, 6"
+)
+
+
+def open_garnishments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per defendant: garnishments still open, their amount, the banks and the earliest date."""
+    return reports.open_garnishments(cleaning.normalize_categories(read_table(spark, data_dir, "notices")))
+
+
+OPEN_GARNISHMENTS_SQL = (
+    f"WITH {NORMALIZED_CTE}, n AS (SELECT regexp_replace(identificacion, '[.\\s]', '', 'g') AS defendant, *, "
+    f"{document_class_sql('tipo_documento')} AS class FROM norm) "
+    "SELECT defendant, count(*) AS notices, sum(montoaembargar) AS amount, "
+    "coalesce(list_sort(list(DISTINCT entidad_bancaria) FILTER (WHERE entidad_bancaria IS NOT NULL)), []) AS banks, "
+    "min(fecha_banco) AS since FROM n WHERE class = 'Embargo' AND defendant <> '' AND NOT EXISTS ("
+    "SELECT 1 FROM n r WHERE r.class = 'Desembargo' AND r.defendant = n.defendant AND r.entidad_remitente = n.entidad_remitente "
+    "AND r.entidad_bancaria = n.entidad_bancaria AND r.fecha_banco >= n.fecha_banco) GROUP BY defendant"
+)

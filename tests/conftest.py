@@ -9,7 +9,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["notices", "extract_files", "extract_lines"]
+TABLES = ["notices", "extract_files", "extract_lines", "deliveries", "delivery_files"]
 
 
 def data_root() -> str:
