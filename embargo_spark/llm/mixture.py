@@ -5,13 +5,17 @@ mix takes the first ``target`` words of that stream, passing over it again where
 the target exceeds the source.  A source thus meets its target to the word; only
 the document at the end of its quota is taken in part.
 
-The taken stream of each source is cut into blocks of ``block_words``.  A binary
-tree over the output shards splits the exact block quotas: at each node a
+The taken stream of each source is cut into blocks of about ``block_words``.  A
+binary tree over the output shards splits the exact block quotas: at each node a
 multivariate hypergeometric draw says how many of each source's blocks go left.
 Draws are seeded by node, so every task walks the same tree without a table of
 all shards.  A keyed permutation of a source's blocks decides which blocks those
 are, and ``place`` orders the documents of a shard at random.
 
+As the order is that of a hash, each document finds its passes and its block from
+its own hash and a few numbers of its source: where the last pass ends, and how
+many words the source has.  Texts therefore move once per draw, to their shard.
+
 The list of sources with their sizes is kept in the driver: a mixture has a
 weight for each source, so there are few (up to about a million).
 
@@ -23,11 +27,11 @@ taken; an empty table gives an empty result.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from embargo_spark.session import stored
@@ -90,57 +94,93 @@ def _permutation(blocks: int, seed: int) -> tuple[int, int]:
     return factor, int(rng.integers(0, max(1, blocks)))
 
 
-def draws(
-    docs: DataFrame, id: str = "doc_id", source: str = "source", text: str = "text",
-    weights: Sequence[float] = WEIGHTS, share: float = SHARE, max_passes: int = MAX_PASSES,
-    block_words: int = BLOCK_WORDS, shard_blocks: int = SHARD_BLOCKS, row: str | None = None,
-) -> DataFrame:
-    """One row per document and pass over it that the mix takes, or one with null ``words`` if it takes none.
+def _numbered(id: str, source: str, text: str) -> list[Column]:
+    """What a document's share depends on: row, id, source, size and place in the source's stream."""
+    place = F.shiftrightunsigned(F.xxhash64(F.lit(SEED), F.col(id), F.col(text)), 1)
+    return [
+        F.monotonically_increasing_id().alias("row"), F.col(id).cast("long").alias("id"),
+        F.col(source).cast("string").alias("source"), word_count(F.col(text)).alias("size"), place.alias("place"),
+    ]
+
+
+def _ends(sized: DataFrame, quotas: DataFrame) -> dict[int, Row]:
+    """Per source number, the document at which its last pass ends: place, row and the words it still gives.
 
-    Columns: row (the column ``row`` of ``docs``, else a number), id, source,
-    size, source_size, target, pass (from 0), words, shard, place.
+    Running totals are taken over buckets of the stream, then inside the one
+    bucket of each source that holds the end, so no task orders a whole source.
     """
-    spark = docs.sparkSession
-    sized = docs.select(
-        (F.monotonically_increasing_id() if row is None else F.col(row)).alias("row"), F.col(id).cast("long").alias("id"),
-        F.col(source).cast("string").alias("source"), word_count(F.col(text)).alias("size"),
-        F.xxhash64(F.lit(SEED), F.col(id), F.col(text)).alias("place"),
-    )
-    sized = stored(sized, "document_sizes")
+    rows = sized.join(quotas, F.col("source").eqNullSafe(F.col("of_source")))
+    rows = rows.withColumn("bucket", F.expr("(shiftrightunsigned(place, 31) * buckets) div 4294967296"))
+    sums = rows.groupBy("number", "bucket", "rest").agg(F.sum("size").alias("held"))
+    sums = sums.withColumn("base", F.sum("held").over(Window.partitionBy("number").orderBy("bucket")) - F.col("held"))
+    last = sums.filter("base <= rest and rest < base + held").select("number", "bucket", "base")
+    inside = F.sum("size").over(Window.partitionBy("number").orderBy("place", "row").rowsBetween(Window.unboundedPreceding, 0))
+    rows = rows.join(last, ["number", "bucket"]).withColumn("before", F.col("base") + inside - F.col("size"))
+    found = rows.filter("before <= rest and rest < before + size").select("number", "place", "row", (F.col("rest") - F.col("before")).alias("words"))
+    return {r["number"]: r for r in found.collect()}
+
+
+def _deal(
+    sized: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = SHARE, max_passes: int = MAX_PASSES,
+    block_words: int = BLOCK_WORDS, shard_blocks: int = SHARD_BLOCKS,
+) -> Callable[[DataFrame], DataFrame]:
+    """Fix the mix of the documents ``sized``; the result gives rows with their columns one row per pass.
+
+    It adds source_size, target, pass, words (null if not taken) and shard.
+    """
+    spark = sized.sparkSession
     known = sized.groupBy("source").agg(F.count("*").alias("docs"), F.sum("size").alias("size")).collect()
     known = sorted(known, key=lambda r: (r["source"] is None, r["source"] or ""))
     target = targets([r["size"] for r in known], weights, share, max_passes)
-    quotas = np.array([-(-int(t) // block_words) for t in target], np.int64)
-    shards = max(1, -(-int(quotas.sum()) // shard_blocks))
-    turns = np.array([_permutation(max(1, int(q)), SEED + i) for i, q in enumerate(quotas)], object).reshape(-1, 2)
-
+    blocks = np.array([-(-int(t) // block_words) for t in target], np.int64)
+    shards = max(1, -(-int(blocks.sum()) // shard_blocks))
+    turns = [_permutation(max(1, int(n)), SEED + i) for i, n in enumerate(blocks)]
+    passes = [divmod(int(t), max(1, r["size"])) for r, t in zip(known, target, strict=True)]
+
+    ends = _ends(sized, spark.createDataFrame(
+        [(i, r["source"], rest, -(-r["docs"] // BUCKET_ROWS)) for i, (r, (_, rest)) in enumerate(zip(known, passes, strict=True))],
+        "number int, of_source string, rest long, buckets long",
+    ))
     plan = spark.createDataFrame(
-        [(i, r["source"], int(r["size"]), float(t), int(t), -(-r["docs"] // BUCKET_ROWS)) for i, (r, t) in enumerate(zip(known, target, strict=True))],
-        "number int, of_source string, source_size long, target double, quota long, buckets long",
+        [
+            (i, r["source"], r["size"], float(t), full, *((e["place"], e["row"], e["words"]) if (e := ends.get(i)) else (-1, -1, 0)))
+            for i, (r, t, (full, _)) in enumerate(zip(known, target, passes, strict=True))
+        ],
+        "number int, of_source string, source_size long, target double, full int, end_place long, end_row long, end_words long",
     )
-    rows = sized.join(plan, F.col("source").eqNullSafe(F.col("of_source"))).drop("of_source")
-    # Running totals in two steps, so that no task orders a whole source.
-    rows = rows.withColumn("bucket", F.expr("(shiftrightunsigned(place, 32) * buckets) div 4294967296"))
-    sums = rows.groupBy("number", "bucket").agg(F.sum("size").alias("held"))
-    before = F.sum("held").over(Window.partitionBy("number").orderBy("bucket")) - F.col("held")
-    sums = sums.select("number", "bucket", before.alias("base"))
-    inside = F.sum("size").over(Window.partitionBy("number", "bucket").orderBy("place", "row").rowsBetween(Window.unboundedPreceding, 0))
-    rows = rows.withColumn("inside", inside - F.col("size")).join(sums, ["number", "bucket"])
-
-    begin = F.col("pass") * F.col("source_size") + F.col("base") + F.col("inside")
-    passes = F.when(F.col("source_size") > 0, F.sequence(F.lit(0), F.greatest(F.lit(0), F.ceil(F.try_divide("quota", "source_size")).cast("int") - 1)))
-    taken = rows.withColumn("pass", F.explode(F.coalesce(passes, F.array(F.lit(0))))).withColumn("begin", begin)
-    words = F.least("size", F.col("quota") - F.col("begin"))
-    taken = taken.withColumn("words", F.when((words > 0), words)).filter(F.col("words").isNotNull() | (F.col("pass") == 0))
 
     @F.pandas_udf("int")
     def shard(number: pd.Series, block: pd.Series) -> pd.Series:
-        which, at = number.to_numpy(), block.to_numpy()
-        moved = [(int(turns[n][0]) * int(b) + int(turns[n][1])) % max(1, int(quotas[n])) for n, b in zip(which, at, strict=True)]
-        return pd.Series(shard_of(quotas, shards, which, np.array(moved, np.int64)))
+        which = number.to_numpy()
+        most = np.maximum(1, blocks[which])
+        at = np.minimum(block.to_numpy(), most - 1)
+        moved = [(turns[n][0] * int(b) + turns[n][1]) % int(m) for n, b, m in zip(which, at, most, strict=True)]
+        return pd.Series(shard_of(blocks, shards, which, np.array(moved, np.int64)))
 
-    block = F.when(F.col("words").isNotNull(), F.expr(f"begin div {int(block_words)}")).otherwise(0)
-    dealt = taken.withColumn("shard", shard("number", block)).withColumn("shard", F.when(F.col("words").isNotNull(), F.col("shard")))
+    # The part of the stream before a document, as its place among all hashes.
+    begin = (F.col("pass") + F.col("place") / F.lit(2.0**63)) * F.col("source_size")
+    last = F.expr("case when place < end_place or (place = end_place and row < end_row) then size when place = end_place and row = end_row then end_words end")
+    words = F.when(F.col("pass") < F.col("full"), F.col("size")).otherwise(last)
+
+    def deal(rows: DataFrame) -> DataFrame:
+        rows = rows.join(plan, F.col("source").eqNullSafe(F.col("of_source")))
+        rows = rows.withColumn("pass", F.explode(F.sequence(F.lit(0), F.col("full")))).withColumn("words", F.when(words > 0, words))
+        rows = rows.filter(F.col("words").isNotNull() | (F.col("pass") == 0))
+        rows = rows.withColumn("shard", shard("number", F.floor(begin / block_words).cast("long")))
+        rows = rows.withColumn("shard", F.when(F.col("words").isNotNull(), F.col("shard")))
+        return rows.drop("number", "of_source", "full", "end_place", "end_row", "end_words")
+
+    return deal
+
+
+def draws(docs: DataFrame, id: str = "doc_id", source: str = "source", text: str = "text", **settings: float) -> DataFrame:
+    """One row per document and pass over it that the mix takes, or one with null ``words`` if it takes none.
+
+    Columns: row (a number of the document's row), id, source, size, source_size,
+    target, pass (from 0), words, shard, place (orders a shard at random).
+    """
+    sized = stored(docs.select(*_numbered(id, source, text)), "document_sizes")
+    dealt = _deal(sized, **settings)(sized)
     return dealt.select("row", "id", "source", "size", "source_size", "target", "pass", "words", "shard", F.xxhash64("place", "pass").alias("place"))
 
 
@@ -148,13 +188,14 @@ def mix(docs: DataFrame, id: str = "doc_id", source: str = "source", text: str =
     """The mixed documents in the columns of ``docs``, each shard's in random order in one partition.
 
     A document taken twice appears twice; one taken in part keeps its first words.
+    ``docs`` is read twice, so store it first if it is costly.
     """
     names = docs.columns
-    held = stored(docs.select(F.monotonically_increasing_id().alias("_row"), F.struct(*[F.col(f"`{c}`") for c in names]).alias("_doc")), "mixture_input")
-    numbered = held.select("_row", *[F.col(f"_doc.`{c}`").alias(a) for c, a in ((id, "_id"), (source, "_source"), (text, "_text"))])
-    taken = draws(numbered, "_id", "_source", "_text", row="_row", **settings).filter(F.col("words").isNotNull())
-    rows = held.join(taken.select("row", "size", "words", "shard", "place"), F.col("_row") == F.col("row"))
-    rows = rows.select("_doc", "size", "words", "shard", "place").repartition("shard").sortWithinPartitions("shard", "place")
+    numbered = _numbered(id, source, text)
+    deal = _deal(stored(docs.select(*numbered), "document_sizes"), **settings)
+    rows = deal(docs.select(*numbered, F.struct(*[F.col(f"`{c}`") for c in names]).alias("_doc"))).filter(F.col("words").isNotNull())
+    rows = rows.select("_doc", "size", "words", "shard", F.xxhash64("place", "pass").alias("place"))
+    rows = rows.repartition("shard").sortWithinPartitions("shard", "place")
     whole = F.col("words") == F.col("size")
     spaced = F.regexp_extract_all(F.col(f"_doc.{text}"), F.lit(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+"), F.lit(0))
     part = F.array_join(F.slice(spaced, F.lit(1), F.col("words").cast("int")), "")
