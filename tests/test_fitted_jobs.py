@@ -6,7 +6,7 @@ from collections import defaultdict
 
 import pytest
 
-from embargo_spark.plans import classification, cleaning, forecasts
+from embargo_spark.plans import classification, cleaning, forecasts, series
 
 
 @pytest.mark.parametrize(
@@ -44,3 +44,10 @@ def test_reports_cover_a_fifth_of_the_rows(spark, sf0001, job, model):
         assert all(0 <= r[c] <= 1 for c in ("precision", "recall", "f1"))
         total = r["precision"] + r["recall"]
         assert r["f1"] == pytest.approx(2 * r["precision"] * r["recall"] / total if total else 0, abs=1e-3)
+
+
+def test_defendant_backtest_scores_the_last_year_of_true_counts(spark, sf0001):
+    table = {r["mes_label"]: r["demandados"] for r in series.monthly_feature_table(spark, sf0001).collect()}
+    rows = forecasts.demandados_backtest(spark, sf0001).collect()
+    assert rows and {r["mes"][:4] for r in rows} == {max(table)[:4]}
+    assert all(r["real_demandados"] == table[r["mes"]] and r["pred_demandados"] >= 0 for r in rows)
