@@ -37,7 +37,12 @@ _HEX = re.compile(r"[0-9a-f]{24,}")
 _URL = re.compile(r"[^\s%]*(?:%[0-9A-Fa-f]{2}[^\s%]*)+")
 _URL_UNIT = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 _ESCAPE = re.compile(r"(?:\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2}|&#x[0-9A-Fa-f]{1,6};|&#[0-9]{1,7};)")
-_BASE64 = re.compile(r"[A-Za-z0-9+/]{16,}={0,2}|[A-Za-z0-9_-]{16,}={0,2}")
+_BASE64 = re.compile(r"[A-Za-z0-9+/]{16,}={0,2}")
+_URL_BASE64 = re.compile(r"[A-Za-z0-9_-]{16,}={0,2}")
+#: Where wrapped base64 may begin: a run that ends its line, of any length if a long one follows.
+_WRAPPED = re.compile(r"(?<![\w+/-])(?:[A-Za-z0-9+/_-]{16,}+(?=[^\S\n]*\n)|[A-Za-z0-9+/_-]++(?=[^\S\n]*\n[^\S\n]*[A-Za-z0-9+/_-]{16}))", re.ASCII)
+_NEXT_LINE = re.compile(r"[^\S\n]*\n[^\S\n]*([A-Za-z0-9+/_-]+)")
+_PADDING = re.compile(r"={0,2}")
 _URL_SAFE = str.maketrans("-_", "+/")
 
 #: A layer: its text, and for each character the first and one past the last original character behind it.
@@ -112,10 +117,46 @@ def _unpacked(data: bytes) -> bytes | None:
     return None
 
 
+def _wrapped(text: str) -> Iterator[list[tuple[int, int]]]:
+    """Stretches of base64 that go on over line breaks: lines of equal width and a last one of up to that width.
+
+    The first line may have another width, as a name can stand before it.  The
+    last one may be a word that follows, so the lines also come without it.
+    """
+    done = 0
+    for run in _WRAPPED.finditer(text):
+        if run.start() < done:
+            continue
+        lines, width = [run.span()], 0
+        while line := _NEXT_LINE.match(text, lines[-1][1]):
+            n = line.end(1) - line.start(1)
+            width = width or max(n, len(run[0]))
+            if n > width:
+                break
+            lines.append(line.span(1))
+            if n < width:
+                break
+        if len(lines) == 1:
+            continue
+        short = lines[-1][1] - lines[-1][0] < width
+        if len(run[0]) == width:
+            done = lines[-1 - short][1]
+        yield [*lines[:-1], (lines[-1][0], _PADDING.match(text, lines[-1][1]).end())]
+        if short and len(lines) > 2:
+            yield lines[:-1]
+
+
 def _base64(text: str) -> Iterator[tuple[str, list[tuple[str, int, int]]]]:
-    """Base64 runs that hold readable or compressed text."""
-    for run in _BASE64.finditer(text):
-        body = run[0].rstrip("=").translate(_URL_SAFE)
+    """Base64 runs that hold readable or compressed text; a part of one that was opened is not tried by itself."""
+    opened: list[tuple[int, int]] = []
+    runs = list(_wrapped(text)) if "\n" in text else []
+    runs += [[m.span()] for m in _URL_BASE64.finditer(text) if "-" in m[0] or "_" in m[0]]
+    runs += [[m.span()] for m in _BASE64.finditer(text)]
+    for lines in runs:
+        start, end = lines[0][0], lines[-1][1]
+        if any(a <= start and end <= b for a, b in opened):
+            continue
+        body = "".join(text[a:b] for a, b in lines).rstrip("=").translate(_URL_SAFE)
         if len(body) % 4 == 1:
             body = body[:-1]
         try:
@@ -124,13 +165,15 @@ def _base64(text: str) -> Iterator[tuple[str, list[tuple[str, int, int]]]]:
             continue
         content = _unpacked(data)
         if content is not None:
-            places = [run.span()] * len(content)
+            places = [(start, end)] * len(content)
             data, kind = content, "base64+deflate"
         else:
-            places = [(run.start() + i * 4 // 3, min(run.end(), run.start() + (i * 4 + 7) // 3)) for i in range(len(data))]
+            at = range(start, end) if len(lines) == 1 else [i for a, b in lines for i in range(a, b)]
+            places = [(at[i * 4 // 3], at[min(len(at), (i * 4 + 7) // 3) - 1] + 1) for i in range(len(data))]
             kind = "base64"
         pieces = _by_bytes(data, places)
         if pieces and all(c.isprintable() or c.isspace() for c, _, _ in pieces):
+            opened.append((start, end))
             yield kind, pieces
 
 
