@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from embargo_spark.llm import context_tree, language_id, line_quality, mixture, packing, passages, secret_scan, simhash, word_counts
+from embargo_spark.llm import context_tree, language_id, line_quality, minhash, mixture, packing, passages, secret_scan, simhash, word_counts
 from embargo_spark.session import read_table
 
 
@@ -30,6 +30,13 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(F.col("id").alias("doc_id"), digits.alias("fingerprint"), F.col("component").alias("component_id"))
 
 
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's number of shingles and the smallest document id that links of alike shingle sets lead to."""
+    found = minhash.near_duplicates(read_table(spark, data_dir, "documents"))
+    first = F.col("id").eqNullSafe(F.col("component"))
+    return found.select(F.col("id").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"), first.alias("kept"))
+
+
 def mixture_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document the weighted mix of sources takes, and into which shards."""
     taken = mixture.draws(read_table(spark, data_dir, "documents"))
