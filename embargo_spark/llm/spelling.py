@@ -36,6 +36,7 @@ MIN_COUNT = 3
 COMMONER = 2
 #: Words up to this length are compared many at a time.
 SHORT = 40
+PAIRS = 200_000
 
 
 def text_words(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -131,41 +132,55 @@ def one_apart(a: str, b: str) -> bool:
     return a[at + (len(a) == len(b)) :] == b[at + 1 :]
 
 
-def _apart(words: list[str], a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """``one_apart`` of many pairs of rows of ``words``."""
-    size = np.array([len(w) for w in words])
+def _apart(words: list[str], codes: np.ndarray, size: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """``one_apart`` of many pairs of rows of ``words``; ``codes`` holds the letters of the short ones, ``size`` all lengths."""
     a, b = np.where(size[a] <= size[b], a, b), np.where(size[a] <= size[b], b, a)
     found = np.zeros(len(a), bool)
     short = size[b] <= SHORT
     for i in np.flatnonzero(~short):
         found[i] = one_apart(words[a[i]], words[b[i]])
-    codes = np.array([w[: SHORT + 2] for w in words], f"<U{SHORT + 2}").view(np.uint32).reshape(len(words), -1)
     pairs = np.flatnonzero(short & (size[b] - size[a] <= 1))
-    for at in range(0, len(pairs), 100_000):
-        some = pairs[at : at + 100_000]
-        x, y = codes[a[some]], codes[b[some]]
-        differ = x != y
-        shifted = x[:, :-1] != y[:, 1:]
-        # Behind the first difference, the longer word must go on as the shorter one does.
-        behind = np.arange(shifted.shape[1]) >= differ.argmax(1)[:, None]
-        found[some] = np.where(size[a[some]] == size[b[some]], differ.sum(1) == 1, ~(shifted & behind).any(1))
+    x, y = codes[a[pairs]], codes[b[pairs]]
+    differ = x != y
+    # Behind the first difference, the longer word must go on as the shorter one does.
+    behind = np.arange(codes.shape[1] - 1) >= differ.argmax(1)[:, None]
+    shifted = (x[:, :-1] != y[:, 1:]) & behind
+    found[pairs] = np.where(size[a[pairs]] == size[b[pairs]], differ.sum(1) == 1, ~shifted.any(1))
     return found
 
 
+def _batched(pairs: Iterator[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The same pairs in fewer pieces of about ``PAIRS`` each."""
+    held, n = [], 0
+    for x, y in pairs:
+        for at in range(0, len(x), PAIRS):
+            held.append((x[at : at + PAIRS], y[at : at + PAIRS]))
+            n += len(held[-1][0])
+            if n >= PAIRS:
+                yield tuple(map(np.concatenate, zip(*held, strict=True)))
+                held, n = [], 0
+    if held:
+        yield tuple(map(np.concatenate, zip(*held, strict=True)))
+
+
 def _variants(words: list[str], up: np.ndarray, down: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     """Rows of ``words`` that are one letter apart, in one branch that begins at ``depth``; those that spent budget are visitors."""
-    counts = group_counts(words)[:, depth:]
+    counts = group_counts(words)[:, depth:].astype(np.int32)
+    size = np.array([len(w) for w in words])
+    codes = np.array([w[: SHORT + 2] for w in words], f"<U{SHORT + 2}").view(np.uint32).reshape(len(words), -1)
+    codes = codes.astype(np.uint8 if codes.max(initial=0) < 256 else np.uint32)
     home = np.flatnonzero(~up & ~down)
-    home = home[np.lexsort(counts[home].T[::-1])]
+    if depth < GROUPS:
+        home = home[np.lexsort(counts[home].T[::-1])]
     a, b = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-    for x, y in search(counts[home], counts, ~up, ~down) if len(home) else ():
+    for x, y in _batched(search(counts[home], counts, ~up, ~down)) if len(home) else ():
         x = home[x]
         new = up[y] | down[y] | (x < y)
-        a.append(x[new])
-        b.append(y[new])
-    a, b = np.concatenate(a), np.concatenate(b)
-    near = _apart(words, a, b)
-    return a[near], b[near]
+        x, y = x[new], y[new]
+        near = _apart(words, codes, size, x, y)
+        a.append(x[near])
+        b.append(y[near])
+    return np.concatenate(a), np.concatenate(b)
 
 
 def _counted(words: DataFrame) -> DataFrame:
