@@ -18,11 +18,15 @@ _DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?
 _NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
+def parse_amount(col: Column) -> Column:
+    """Amount as decimal(20,2), rounded half up; null for anything but a number."""
+    text = strip(col)
+    return F.when(text.rlike(_NUMBER), text.try_cast(AMOUNT_TYPE))
+
+
 def coerce_amount(col: Column) -> Column:
     """Amount as decimal(20,2), rounded half up; unparseable or empty gives 0."""
-    text = strip(col)
-    parsed = F.when(text.rlike(_NUMBER), text.try_cast(AMOUNT_TYPE))
-    return F.coalesce(parsed, F.lit(0).cast(AMOUNT_TYPE))
+    return F.coalesce(parse_amount(col), F.lit(0).cast(AMOUNT_TYPE))
 
 
 def client_flag(col: Column) -> Column:

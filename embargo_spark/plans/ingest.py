@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 from embargo_spark.functions.values import client_flag as client_flag_expr
 from embargo_spark.functions.values import coerce_amount as coerce_amount_expr
 from embargo_spark.functions.values import parse_timestamp
+from embargo_spark.operators import merging, validation
 from embargo_spark.operators.cleaning import RARE_RULE_COLUMNS, collapse_rare, typed_fields
 from embargo_spark.schema import NOTICE_COLUMNS, NOTICE_DDL
-from embargo_spark.session import read_existing, read_table, stored, table_folder
+from embargo_spark.session import read_existing, read_table, stored, table_folder, work_path
 from embargo_spark.sources import extracts
 from embargo_spark.sources.notices import read_notices, write_notices
 
@@ -169,3 +170,24 @@ def consolidate_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     state = table_folder(spark, f"consolidate_incremental/v{STATE_VERSION}", data_dir)
     return consolidate_incremental_into(lines(spark, data_dir), files(spark, data_dir), state)
+
+
+def merge_extracts(lines_df: DataFrame, files_df: DataFrame, table: str) -> DataFrame:
+    """Merge the data rows of extract lines into the stored ``table``, which keeps one current row per notice id."""
+    rows = typed_fields(extracts.parse_rows(lines_df), keep=["file_id", "line_no"])
+    return merging.merge(merging.delivered(rows, files_df), table)
+
+
+def latest_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One current row per notice id, so that re-sent notices are counted once.
+
+    The table is kept per data folder below the checkpoint root; a repeated run
+    merges what was delivered since and finds nothing to change otherwise.
+    """
+    table = table_folder(spark, f"latest_notices/v{STATE_VERSION}", data_dir)
+    return merge_extracts(lines(spark, data_dir), files(spark, data_dir), table)
+
+
+def quarantine_extract_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract rows with unreadable dates, amounts, months or banks, set aside with the names of their faults."""
+    return validation.split_rows(lines(spark, data_dir), work_path(spark, "checked_rows"))[1]

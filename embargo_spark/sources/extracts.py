@@ -120,20 +120,24 @@ def repair_fields(fields: Column, width: int = NOTICE_WIDTH, absorb: int = ADDRE
     return F.when(n > width, folded).otherwise(padded)
 
 
-def parse_rows(lines: DataFrame) -> DataFrame:
-    """One row of 23 repaired text fields per data line, with field count and repair kind."""
-    decoded = lines.select("file_id", "line_no", decoded_text(F.col("raw")).alias("text"))
+def parse_rows(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """One row of 23 repaired text fields per data line, with field count and repair kind.
+
+    ``keep`` names further columns of ``lines`` to carry along.
+    """
+    place = ["file_id", "line_no", *(keep or [])]
+    decoded = lines.select(*place, decoded_text(F.col("raw")).alias("text"))
     data = decoded.filter((F.col("line_no") > 1) & (F.col("text") != ""))
-    fields = data.select("file_id", "line_no", split_fields(F.col("text")).alias("_f"))
+    fields = data.select(*place, split_fields(F.col("text")).alias("_f"))
     n = F.size("_f")
     repaired = fields.select(
-        "file_id", "line_no",
+        *place,
         n.cast("int").alias("n_fields"),
         F.when(n < NOTICE_WIDTH, F.lit("padded")).when(n > NOTICE_WIDTH, F.lit("folded")).otherwise(F.lit("none")).alias("repair"),
         repair_fields(F.col("_f")).alias("_r"),
     )
     return repaired.select(
-        "file_id", "line_no", "n_fields", "repair",
+        *place, "n_fields", "repair",
         *[F.col("_r")[i].alias(c) for i, c in enumerate(NOTICE_COLUMNS)],
     )
 
