@@ -18,8 +18,10 @@ from pyspark.ml.regression import GBTRegressor, GeneralizedLinearRegression, Gen
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from embargo_spark.operators.series import MODEL_FEATURES
-from embargo_spark.session import cut_lineage
+from embargo_spark.functions.calendar import month_label
+from embargo_spark.operators.evaluation import residual_scale
+from embargo_spark.operators.series import MODEL_FEATURES, add_trailing_mean
+from embargo_spark.session import cut_lineage, stored
 
 # Interval rule: z for a 95% band, cap on the half-width as a multiple of the
 # prediction, and the floor of that cap.
@@ -305,3 +307,41 @@ def recursive_forecast(
             F.lit(f"{month:%Y-%m}").alias("mes"), F.lit(h).alias("horizonte_meses"), F.col(f"p{h}").alias("pred")
         ))
     return final.select(*keys, F.explode(F.array(*steps)).alias("_step")).select(*keys, "_step.*")
+
+
+def _seasonal(series: DataFrame, key: str, level_months: int = 12) -> DataFrame:
+    """Add ``level``, the mean of up to ``level_months`` months before each, and ``season``, the calendar month's usual ratio to it over all keys."""
+    levels = add_trailing_mean(series.withColumn("mes_num", F.month("month")), "notices", level_months, [key], "level")
+    ratio = levels.filter("known and level is not null").groupBy("mes_num").agg(F.try_divide(F.sum("notices"), F.sum("level")).alias("season"))
+    return levels.join(F.broadcast(ratio), "mes_num", "left").withColumn("season", F.coalesce("season", F.lit(1.0)))
+
+
+def held_out_forecast(series: DataFrame, key: str, months: int = 12) -> DataFrame:
+    """Forecast the last ``months`` months of every key's series from the months before them, and mark surprises.
+
+    ``series`` has (key, month, notices) without gaps up to one last month.  All
+    held-out months are forecast from one origin: the key's mean over the last
+    year known, times the calendar month's usual ratio to such a mean, which all
+    keys share.  No prediction feeds another, so errors do not build up.  Each
+    key's residual scale comes from the same rule applied to the earlier months;
+    the later ones are only compared with the bounds.  Keys that begin in the
+    held-out months have no forecast.
+    """
+    last = series.agg(F.max("month")).first()[0]
+    origin = F.lit(last and _add_months(last, -months)).cast("date")
+    known = F.col("month") <= origin
+    starts = series.filter(known).select(key).distinct()
+    # Held-out counts are blanked first, so that no figure below can depend on them.
+    blank = series.join(starts, key, "left_semi").select(key, "month", known.alias("known"), F.when(known, F.col("notices")).alias("notices"))
+    rated = stored(_seasonal(blank, key), "forecast_history")
+    level = rated.filter(F.col("month") == F.add_months(origin, 1)).select(key, F.col("level").alias("_level"))
+    fits = rated.filter("known and level is not null").select(key, F.col("notices").alias("real"), (F.col("level") * F.col("season")).alias("pred"))
+    scale = residual_scale(fits, rated.filter("known"), [key], value="notices").select(key, "scale")
+    horizon = F.months_between("month", origin).cast("int").alias("horizonte_meses")
+    ahead = rated.filter("not known").select(key, "month", "season", horizon).join(level, key).join(scale, key)
+    ahead = add_intervals(ahead.withColumn("pred", F.col("_level") * F.col("season")), "pred")
+    real = series.select(key, "month", F.col("notices").alias("real"))
+    outside = (F.col("real") < F.col("limite_inferior")) | (F.col("real") > F.col("limite_superior"))
+    return ahead.join(real, [key, "month"]).select(
+        key, month_label(F.col("month")).alias("mes"), "horizonte_meses", "real", "pred", "limite_inferior", "limite_superior", outside.alias("alert"),
+    )

@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from embargo_spark.functions.calendar import month_cos, month_label, month_sin, month_start
+from embargo_spark.functions.text import is_valid_month
+from embargo_spark.session import stored
 
 MEASURES = ["notices", "defendants", "amount"]
 AMOUNT_SUM_TYPE = "decimal(38,2)"
@@ -174,3 +176,28 @@ def temporal_split(features: DataFrame, target: str = "oficios", keys: list[str]
     return features.withColumn(
         "split", F.when(F.col("anio") == last_year, F.lit("test")).otherwise(F.lit("train"))
     ).withColumn("usable", usable)
+
+
+def labelled_series(report: DataFrame, key: str) -> DataFrame:
+    """(key, month, notices) per month label of a report view, with 0 from each key's first label to the last of all."""
+    labels = report.filter(is_valid_month(F.col("mes"))).groupBy(key, "mes").agg(F.count("*").alias("notices"))
+    series = stored(labels.select(key, F.to_date(F.concat("mes", F.lit("-01"))).alias("month"), "notices"), "labelled_series")
+    last = series.agg(F.max("month")).first()[0]
+    return fill_month_gaps(series, [key], ["notices"], end=F.lit(last).cast("date"))
+
+
+def atypical_months(series: DataFrame, key: str, k: float = 1.5) -> DataFrame:
+    """Months whose notices differ from the three before them more than the key's own changes usually do.
+
+    ``series`` is gap-free.  A change is three times a month's notices less those
+    of the three months before.  Changes outside the quartiles by more than ``k``
+    times their distance are atypical; a key whose quartiles meet has none.
+    """
+    before = Window.partitionBy(key).orderBy("month").rowsBetween(-3, -1)
+    changes = series.select(key, "month", "notices", F.sum("notices").over(before).alias("previous"), F.count("*").over(before).alias("_n"))
+    changes = changes.filter("_n = 3").withColumn("change", 3 * F.col("notices") - F.col("previous"))
+    fences = changes.groupBy(key).agg(F.percentile("change", F.array(F.lit(0.25), F.lit(0.75))).alias("q"))
+    q1, q3 = F.col("q")[0], F.col("q")[1]
+    fences = fences.filter(q1 < q3).select(key, (q1 - k * (q3 - q1)).alias("lower"), (q3 + k * (q3 - q1)).alias("upper"))
+    found = changes.join(fences, key).filter((F.col("change") < F.col("lower")) | (F.col("change") > F.col("upper")))
+    return found.select(key, month_label(F.col("month")).alias("mes"), "notices", "previous", "change", "lower", "upper")

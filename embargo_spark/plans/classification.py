@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from embargo_spark.functions.categories import canonical_type
-from embargo_spark.operators import classify, evaluation
-from embargo_spark.operators.cleaning import model_view, report_view
+from embargo_spark.operators import classify, evaluation, missing_types
+from embargo_spark.operators.cleaning import model_view, normalize_categories, report_view
 from embargo_spark.plans.cleaning import MODEL_VIEW_SQL
 from embargo_spark.plans.sql import REPORT_VIEW_CTE, canonical_type_sql
 from embargo_spark.session import cut_lineage, read_table, stored, work_path
@@ -293,3 +293,17 @@ def filter_report(spark: SparkSession, data_dir: str, models: list[str] | None =
     models = ["Tipo Embargo"] if models is None else models
     classes = ["JUDICIAL", "CLIENTE", "SIN_PROCESAR"] if classes is None else classes
     return evaluation.filter_report(pack_matrix(spark, data_dir), models, classes)
+
+
+def predict_missing_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The likely garnishment type of every notice that lacks a usable one, from a model trained on all others.
+
+    The model is stored and loaded again before it is applied, as a later run would.
+    """
+    notices = normalize_categories(read_table(spark, data_dir, "notices"))
+    model = missing_types.fit(notices)
+    if model is None:
+        return spark.createDataFrame([], "id string, entidad_remitente string, tipo string, probability double")
+    path = work_path(spark, "type_model")
+    model.save(path)
+    return missing_types.fill(missing_types.TypeModel.load(spark, path), notices)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from embargo_spark.functions.calendar import month_label
 from embargo_spark.operators import evaluation, forecast, series
+from embargo_spark.operators.cleaning import report_view
 from embargo_spark.plans import series as series_jobs
 from embargo_spark.plans.series import NAIVE_CTE
 from embargo_spark.session import work_path
@@ -244,3 +245,9 @@ def keyed_city_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def keyed_sender_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twelve-month notice forecasts for every sender's series at once."""
     return keyed_forecast(spark, data_dir, series_jobs.sender_key())
+
+
+def forecast_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per city, the last twelve months against a forecast made before them, with months outside its bounds marked."""
+    monthly = series.labelled_series(report_view(series_jobs.notices(spark, data_dir)), "ciudad")
+    return forecast.held_out_forecast(monthly, "ciudad")

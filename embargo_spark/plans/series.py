@@ -302,3 +302,24 @@ KEYED_ERROR_METRICS_SQL = (
     "x AS (SELECT * FROM l WHERE year(month) = (SELECT max(year(month)) FROM r) AND pred IS NOT NULL) "
     + _metrics_sql("x", "bank", with_r=False)
 )
+
+
+def atypical_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Months in which a sender's notices jump or drop unusually against the three months before."""
+    monthly = series.labelled_series(report_view(notices(spark, data_dir)), "entidad_remitente")
+    return series.atypical_months(monthly, "entidad_remitente").withColumnRenamed("entidad_remitente", "sender")
+
+
+ATYPICAL_MONTHS_SQL = (
+    f"WITH {REPORT_VIEW_CTE}, l AS (SELECT entidad_remitente AS sender, CAST(mes || '-01' AS DATE) AS month, count(*) AS n FROM rv "
+    f"WHERE {valid_month_sql('mes')} GROUP BY 1, 2), "
+    "c AS (SELECT sender, unnest(generate_series(min(month), (SELECT max(month) FROM l), INTERVAL 1 MONTH)) AS month FROM l GROUP BY sender), "
+    "f AS (SELECT c.sender, c.month, coalesce(l.n, 0) AS n FROM c LEFT JOIN l ON c.sender = l.sender AND c.month = l.month), "
+    "p AS (SELECT *, sum(n) OVER w AS previous, count(*) OVER w AS k FROM f WINDOW w AS (PARTITION BY sender ORDER BY month ROWS BETWEEN 3 PRECEDING AND 1 PRECEDING)), "
+    "d AS (SELECT sender, month, n, previous, 3 * n - previous AS change FROM p WHERE k = 3), "
+    "q AS (SELECT sender, quantile_cont(change, 0.25) AS q1, quantile_cont(change, 0.75) AS q3 FROM d GROUP BY sender), "
+    "b AS (SELECT sender, q1 - 1.5 * (q3 - q1) AS lower, q3 + 1.5 * (q3 - q1) AS upper FROM q WHERE q1 < q3) "
+    "SELECT sender, strftime(month, '%Y-%m') AS mes, CAST(n AS BIGINT) AS notices, CAST(previous AS BIGINT) AS previous, "
+    "CAST(change AS BIGINT) AS change, CAST(lower AS DOUBLE) AS lower, CAST(upper AS DOUBLE) AS upper "
+    "FROM d JOIN b USING (sender) WHERE change < lower OR change > upper"
+)
