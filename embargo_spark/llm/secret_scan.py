@@ -7,25 +7,32 @@ original text that encode it.  The list runs empty when nothing decodes further;
 a layer seen before at the same place is not opened again, which ends cycles.
 Credentials found in inner layers are reported as spans of the original text.
 
+Layers are opened one at a time.  Compressed content becomes several layers of
+``BLOCK_BYTES``, each of which repeats the last ``OVERLAP`` characters of the one
+before, so a layer of any size is scanned whole in bounded memory.
+
 Odd input: null and empty texts have no spans; repeated rows are scanned alike;
-other columns are ignored.  A decompressed layer is scanned up to
-``MAX_LAYER_BYTES``, which guards tasks against decompression bombs.
+other columns are ignored.
 """
 
 from __future__ import annotations
 
 import base64
 import binascii
+import codecs
+import hashlib
 import re
 import zlib
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_LAYER_BYTES = 64_000_000
+BLOCK_BYTES = 4_000_000
+OVERLAP = 100_000
 KINDS = ("assign", "access", "hex")
 MASK = "[SECRET]"
 
@@ -34,7 +41,8 @@ _ASSIGN_WORDS = ("passw", "secret", "token", "api")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 
-_URL = re.compile(r"[^\s%]*(?:%[0-9A-Fa-f]{2}[^\s%]*)+")
+#: Begins only after a blank, a percent sign or the start, so that long runs are read once.
+_URL = re.compile(r"(?<![^\s%])[^\s%]*(?:%[0-9A-Fa-f]{2}[^\s%]*)+")
 _URL_UNIT = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 _ESCAPE = re.compile(r"(?:\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2}|&#x[0-9A-Fa-f]{1,6};|&#[0-9]{1,7};)")
 _BASE64 = re.compile(r"[A-Za-z0-9+/]{16,}={0,2}")
@@ -45,8 +53,9 @@ _NEXT_LINE = re.compile(r"[^\S\n]*\n[^\S\n]*([A-Za-z0-9+/_-]+)")
 _PADDING = re.compile(r"={0,2}")
 _URL_SAFE = str.maketrans("-_", "+/")
 
-#: A layer: its text, and for each character the first and one past the last original character behind it.
-Layer = tuple[str, list[int], list[int], str]
+#: A layer: how it was encoded, its text, and for each character the first and last original character behind it.
+Layer = tuple[str, str, np.ndarray, np.ndarray]
+Piece = tuple[str, np.ndarray, np.ndarray]
 
 
 def scan(text: str) -> list[tuple[int, int, int]]:
@@ -60,61 +69,75 @@ def scan(text: str) -> list[tuple[int, int, int]]:
     return found + [(m.start(), 2, m.end()) for m in _HEX.finditer(text)]
 
 
-def _mapped(pieces: list[tuple[str, int, int]]) -> tuple[str, list[int], list[int]]:
-    """Join decoded pieces, each standing for one stretch of the layer above."""
-    text = "".join(p for p, _, _ in pieces)
-    return text, [a for p, a, _ in pieces for _ in p], [b for p, _, b in pieces for _ in p]
+def _plain(text: str, start: int, end: int) -> Piece:
+    """A stretch of the layer above that stands for itself."""
+    at = np.arange(start, end)
+    return text[start:end], at, at
+
 
+def _joined(kind: str, pieces: list[Piece]) -> Layer:
+    texts, first, last = zip(*pieces, strict=True)
+    return kind, "".join(texts), np.concatenate(first), np.concatenate(last)
 
-def _by_bytes(data: bytes, place: list[tuple[int, int]]) -> list[tuple[str, int, int]] | None:
-    """Decode UTF-8 ``data``; ``place`` has the stretch behind each byte."""
+
+def _by_bytes(data: bytes, first: np.ndarray, last: np.ndarray) -> Piece | None:
+    """Decode UTF-8 ``data``; ``first`` and ``last`` have the characters behind each byte."""
     try:
         text = data.decode()
     except UnicodeDecodeError:
         return None
-    out, at = [], 0
-    for c in text:
-        n = len(c.encode())
-        out.append((c, place[at][0], place[at + n - 1][1]))
-        at += n
-    return out
+    starts = np.flatnonzero((np.frombuffer(data, np.uint8) & 0xC0) != 0x80)
+    return text, first[starts], last[np.append(starts[1:], len(data)) - 1]
 
 
-def _urls(text: str) -> Iterator[tuple[str, list[tuple[str, int, int]]]]:
+def _urls(text: str) -> Iterator[Layer]:
     """Runs without blanks that hold percent escapes, decoded."""
     for run in _URL.finditer(text) if "%" in text else ():
         pieces, at = [], run.start()
         for unit in _URL_UNIT.finditer(text, run.start(), run.end()):
-            pieces += [(text[i], i, i + 1) for i in range(at, unit.start())]
             data = bytes.fromhex(unit[0].replace("%", ""))
-            places = [(unit.start() + 3 * i, unit.start() + 3 * i + 3) for i in range(len(data))]
-            pieces += _by_bytes(data, places) or [(text[i], i, i + 1) for i in range(*unit.span())]
+            place = unit.start() + 3 * np.arange(len(data))
+            pieces += [_plain(text, at, unit.start()), _by_bytes(data, place, place + 2) or _plain(text, *unit.span())]
             at = unit.end()
-        yield "url", pieces + [(text[i], i, i + 1) for i in range(at, run.end())]
+        yield _joined("url", [*pieces, _plain(text, at, run.end())])
 
 
-def _escapes(text: str) -> Iterator[tuple[str, list[tuple[str, int, int]]]]:
+def _escapes(text: str) -> Iterator[Layer]:
     """The whole layer with Unicode and character escapes replaced, if it has any."""
     if ("\\" in text or "&#" in text) and _ESCAPE.search(text):
         pieces, at = [], 0
         for unit in _ESCAPE.finditer(text):
-            pieces += [(text[i], i, i + 1) for i in range(at, unit.start())]
             body = unit[0].strip("\\u&#;")
             code = int(body.lstrip("x"), 16 if unit[0][0] == "\\" or body[0] == "x" else 10)
             plain = code < 0x110000 and not 0xD800 <= code < 0xE000
-            pieces += [(chr(code) if plain else "�", *unit.span())]
+            pieces += [_plain(text, at, unit.start()), (chr(code) if plain else "�", np.array([unit.start()]), np.array([unit.end() - 1]))]
             at = unit.end()
-        yield "unicode", pieces + [(text[i], i, i + 1) for i in range(at, len(text))]
+        yield _joined("unicode", [*pieces, _plain(text, at, len(text))])
+
+
+def _packed(data: bytes) -> bool:
+    """Whether ``data`` begins like gzip or zlib content."""
+    return data[:2] == b"\x1f\x8b" or (data[:1] == b"\x78" and len(data) > 2 and int.from_bytes(data[:2], "big") % 31 == 0)
+
 
+def _readable(text: str) -> bool:
+    return "".join(text.split()).isprintable()
 
-def _unpacked(data: bytes) -> bytes | None:
-    """The content of gzip or zlib ``data``; None if it is neither."""
-    if data[:2] == b"\x1f\x8b" or (data[:1] == b"\x78" and len(data) > 2 and int.from_bytes(data[:2], "big") % 31 == 0):
+
+def _unpacked(data: bytes) -> Iterator[str]:
+    """Readable text in gzip or zlib ``data``, in overlapping blocks; ends where it is damaged or no text."""
+    unpack, decode, held = zlib.decompressobj(47), codecs.getincrementaldecoder("utf-8")(), ""
+    while data and not unpack.eof:
         try:
-            return zlib.decompressobj(47).decompress(data, MAX_LAYER_BYTES)
-        except zlib.error:
-            return None
-    return None
+            new = decode.decode(unpack.decompress(data, BLOCK_BYTES))
+        except (zlib.error, UnicodeDecodeError):
+            return
+        data = unpack.unconsumed_tail
+        if not _readable(new):
+            return
+        if new:
+            yield held + new
+            held = new[-OVERLAP:]
 
 
 def _wrapped(text: str) -> Iterator[list[tuple[int, int]]]:
@@ -146,7 +169,7 @@ def _wrapped(text: str) -> Iterator[list[tuple[int, int]]]:
             yield lines[:-1]
 
 
-def _base64(text: str) -> Iterator[tuple[str, list[tuple[str, int, int]]]]:
+def _base64(text: str) -> Iterator[Layer]:
     """Base64 runs that hold readable or compressed text; a part of one that was opened is not tried by itself."""
     opened: list[tuple[int, int]] = []
     runs = list(_wrapped(text)) if "\n" in text else []
@@ -163,40 +186,53 @@ def _base64(text: str) -> Iterator[tuple[str, list[tuple[str, int, int]]]]:
             data = base64.b64decode(body + "=" * (-len(body) % 4))
         except binascii.Error:
             continue
-        content = _unpacked(data)
-        if content is not None:
-            places = [(start, end)] * len(content)
-            data, kind = content, "base64+deflate"
-        else:
-            at = range(start, end) if len(lines) == 1 else [i for a, b in lines for i in range(a, b)]
-            places = [(at[i * 4 // 3], at[min(len(at), (i * 4 + 7) // 3) - 1] + 1) for i in range(len(data))]
-            kind = "base64"
-        pieces = _by_bytes(data, places)
-        if pieces and all(c.isprintable() or c.isspace() for c, _, _ in pieces):
+        found = False
+        for content in _unpacked(data) if _packed(data) else ():
+            found = True
+            yield "base64+deflate", content, np.broadcast_to(start, len(content)), np.broadcast_to(end - 1, len(content))
+        if not found:
+            at = np.concatenate([np.arange(a, b) for a, b in lines])
+            byte = np.arange(len(data))
+            piece = _by_bytes(data, at[byte * 4 // 3], at[np.minimum(len(at), (byte * 4 + 7) // 3) - 1])
+            found = bool(piece) and _readable(piece[0])
+            if found:
+                yield "base64", *piece
+        if found:
             opened.append((start, end))
-            yield kind, pieces
+
+
+def _behind(index: np.ndarray, above: np.ndarray) -> np.ndarray:
+    """Original characters behind those of the layer above; a constant takes no memory."""
+    return np.broadcast_to(above[index[0]], index.shape) if index.strides == (0,) else above[index]
 
 
 def find_secrets(text: str | None) -> list[tuple[int, int, int, str]]:
     """(start, kind, end, layers) of every credential, ``layers`` naming the encodings around it ("" if none)."""
     if not text:
         return []
+
+    def inside(layer: str) -> Iterator[Layer]:
+        for decode in (_urls, _escapes, _base64):
+            yield from decode(layer)
+
     found = {(a, k, b): "" for a, k, b in scan(text)}
-    todo: list[Layer] = [(text, [], [], "")]
     seen = set()
-    while todo:
-        layer, first, last, path = todo.pop()
-        if path:
-            for a, k, b in scan(layer):
-                found.setdefault((first[a], k, max(last[a:b])), path)
-        for decode in (_urls, _escapes, _base64):
-            for kind, pieces in decode(layer):
-                inner, a, b = _mapped(pieces)
-                if path:
-                    a, b = [first[i] for i in a], [last[i - 1] for i in b]
-                if inner and (key := (inner, a[0], b[-1])) not in seen:
-                    seen.add(key)
-                    todo.append((inner, a, b, f"{path}/{kind}" if path else kind))
+    open_layers: list[tuple[Iterator[Layer], np.ndarray | None, np.ndarray | None, str]] = [(inside(text), None, None, "")]
+    while open_layers:
+        layers, above_first, above_last, path = open_layers[-1]
+        kind, inner, first, last = next(layers, ("", "", None, None))
+        if not kind:
+            open_layers.pop()
+        elif inner:
+            if path:
+                first, last = _behind(first, above_first), _behind(last, above_last)
+            key = (hashlib.blake2b(inner.encode("utf-8", "surrogatepass"), digest_size=16).digest(), int(first[0]), int(last[-1]))
+            if key not in seen:
+                seen.add(key)
+                way = f"{path}/{kind}" if path else kind
+                for a, k, b in scan(inner):
+                    found.setdefault((int(first[a]), k, int(last[a:b].max()) + 1), way)
+                open_layers.append((inside(inner), first, last, way))
     return [(*key, path) for key, path in sorted(found.items())]
 
 
