@@ -9,7 +9,9 @@ The vector has two parts.  ``STRONG`` elements are salted hashes of the whole
 paragraph and tell texts apart.  The others count, for 60 hash bits, the clauses
 of the paragraph that have the bit set; as signs, these counts are random
 projections, so the cosine between two fingerprints estimates how much of their
-clauses two texts share.  All work is done by built-in SQL functions.
+clauses two texts share.  A clause ends at a punctuation mark or after a word that
+ends in D, S, Y, 3, 7 or a letter of another script than Latin, so texts without
+punctuation have clauses too, and an insertion moves none but its own.  All work is done by built-in SQL functions.
 
 Odd input: a null text counts as empty, and an empty text is one empty paragraph.
 """
@@ -20,7 +22,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 STRONG = 4
-FIELDS, FIELD_BITS = 3, 20
+#: Hash bits counted in one element, and the bits of each counter: room for a thousand million clauses.
+FIELDS, FIELD_BITS = 2, 30
+#: Where one clause ends and the next begins.
+CLAUSE_END = r"[.,;:!?]+\s*|(?<=[dsyDSY37\x{250}-\x{10FFFF}])\s+"
 MODULUS_MASK = (1 << 60) - 1
 #: One counter's lowest bit in each of the fields that share an element.
 _UNITS = sum(1 << (FIELD_BITS * i) for i in range(FIELDS))
@@ -38,7 +43,7 @@ def _strong(paragraphs: Column, salt: int) -> Column:
 
 
 def _counts(hashes: Column, bit: int) -> Column:
-    """Clauses that have hash bit ``bit`` set, and those of the bits ``FIELD_BITS`` and twice as many above it."""
+    """Clauses that have hash bit ``bit`` set, and those of the bit ``FIELD_BITS`` above it."""
     return F.aggregate(hashes, F.lit(0).cast("long"), lambda a, h: (a + F.shiftright(h, bit).bitwiseAND(F.lit(_UNITS))).bitwiseAND(F.lit(MODULUS_MASK)))
 
 
@@ -46,7 +51,7 @@ def with_fingerprint(docs: DataFrame, name: str, text: Column) -> DataFrame:
     """``docs`` with one more column ``name``: the fingerprint of ``text``, an array of longs."""
     paragraphs, clauses = f"_{name}_paragraphs", f"_{name}_clauses"
     split = docs.withColumn(paragraphs, F.split(F.coalesce(text, F.lit("")), "\n", -1))
-    pieces = F.flatten(F.transform(paragraphs, lambda p: F.split(p, r"[.,;:!?]+\s*")))
+    pieces = F.flatten(F.transform(paragraphs, lambda p: F.split(p, CLAUSE_END)))
     hashes = F.transform(F.filter(pieces, lambda c: c != ""), lambda c: F.xxhash64(c))
     split = split.withColumn(clauses, hashes)
     elements = [_strong(F.col(paragraphs), salt) for salt in range(STRONG)] + [F.size(clauses).cast("long")]
