@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from embargo_spark.llm import context_tree, language_id, line_quality, minhash, mixture, packing, passages, secret_scan, simhash, word_counts
-from embargo_spark.session import read_table
+from embargo_spark.session import read_table, stored
 
 
 def shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,9 +51,13 @@ def ranks_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
+#: The control token of that vocabulary.
+END_OF_TEXT = {"<|endoftext|>": 50256}
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every piece of every document lies in the packed training sequences."""
-    return packing.pack(read_table(spark, data_dir, "documents"), ranks_file()).withColumnRenamed("id", "doc_id")
+    return packing.pack(read_table(spark, data_dir, "documents"), ranks_file(), control=END_OF_TEXT).withColumnRenamed("id", "doc_id")
 
 
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,13 +84,18 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's log10 probability under word frequencies and under a context tree, learned from six sevenths."""
-    docs = read_table(spark, data_dir, "documents")
+    """Every document's log10 probability under word frequencies and under a context tree, learned from six sevenths.
+
+    Rows are numbered first, so null and repeated ids give one row each; a row
+    without an id belongs to neither part and is not learned from.
+    """
+    docs = read_table(spark, data_dir, "documents").select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
+    docs = stored(docs, "scored_texts")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
     training = docs.filter(~held_out)
     counts = word_counts.count_words(training)
-    words = word_counts.score_words(counts, docs).withColumnRenamed("score", "base_score")
-    scores = context_tree.score(context_tree.fit(training), docs)
-    return words.join(scores, "id").withColumnRenamed("id", "doc_id").select(
+    words = word_counts.score_words(counts, docs, "row").withColumnRenamed("score", "base_score")
+    scores = context_tree.score(context_tree.fit(training), docs, "row")
+    return words.join(scores, "id").join(docs.select(F.col("row").alias("id"), "doc_id"), "id").select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(counts.total).cast("long").alias("train_tokens"), "base_score", "score", "n_bytes",
     )

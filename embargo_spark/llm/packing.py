@@ -36,11 +36,11 @@ PIECES = "id long, start long, length long, ids_crc32 long, doc_tokens long, seq
 
 
 @lru_cache(maxsize=1)
-def tokenizer(ranks_file: str) -> tiktoken.Encoding:
-    """The byte-level tokenizer of a rank file; strings of control tokens count as plain text."""
+def tokenizer(ranks_file: str, control: tuple[tuple[str, int], ...] = ()) -> tiktoken.Encoding:
+    """The byte-level tokenizer of a rank file; ``control`` has further tokens as (text, id)."""
     with open(ranks_file, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=dict(control))
 
 
 class Packer:
@@ -110,16 +110,21 @@ class Packer:
         self.count[:] = 0
 
 
-def pack(docs: DataFrame, ranks_file: str, id: str = "doc_id", text: str = "text", window: int = WINDOW, end_id: int = END_ID, keep_ids: bool = False) -> DataFrame:
+def pack(
+    docs: DataFrame, ranks_file: str, id: str = "doc_id", text: str = "text", window: int = WINDOW, end_id: int = END_ID,
+    keep_ids: bool = False, control: dict[str, int] | None = None,
+) -> DataFrame:
     """Pieces of documents with their place in the packed sequences.
 
     ``ranks_file`` is a tokenizer's rank file; it is sent to every executor.
+    ``control`` gives the ids of control tokens that are recognised in texts;
+    without it their strings are ordinary text.
     Columns: id, start (ids before the piece), length, ids_crc32 (checksum of the
     ids as little-endian 32-bit numbers), doc_tokens (closing id included),
     sequence_id, offset, and with ``keep_ids`` the ids themselves.
     """
     docs.sparkSession.sparkContext.addFile(ranks_file)
-    name = ranks_file.rsplit("/", 1)[-1]
+    name, known = ranks_file.rsplit("/", 1)[-1], tuple((control or {}).items())
 
     def batch(pieces: list[tuple], base: int) -> pa.RecordBatch:
         columns = {
@@ -133,11 +138,11 @@ def pack(docs: DataFrame, ranks_file: str, id: str = "doc_id", text: str = "text
         return pa.RecordBatch.from_pydict(arrays)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = tokenizer(SparkFiles.get(name)).encode_to_numpy
+        encode = tokenizer(SparkFiles.get(name), known).encode_to_numpy
         packer, base = Packer(window), TaskContext.get().partitionId() << 33
         for rows in batches:
             for doc, body in zip(rows.column(0), rows.column(1), strict=True):
-                ids = encode(body.as_py() or "", disallowed_special=())
+                ids = encode(body.as_py() or "", allowed_special="all")
                 packer.add(doc.as_py(), np.append(ids.astype(np.uint32), np.uint32(end_id)))
                 if len(packer.closed) >= 10_000:
                     yield batch(packer.closed, base)
