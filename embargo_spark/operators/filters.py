@@ -65,6 +65,10 @@ def text_search(view: DataFrame, term: str | None, min_length: int = 3, cols: li
     return view.filter(cond)
 
 
+#: The fixed order of report pages.
+PAGE_ORDER = ["fecha_banco", "id", *[c for c in NOTICE_COLUMNS if c not in ("fecha_banco", "id")]]
+
+
 def page_rows(view: DataFrame, page: int = 1, size: int = 100, order: list[str] | None = None) -> DataFrame:
     """One page of rows in a fixed order, with each row's 1-based position.
 
@@ -72,7 +76,7 @@ def page_rows(view: DataFrame, page: int = 1, size: int = 100, order: list[str]
     columns), ascending with nulls first.  Spark keeps only the first
     ``page·size`` rows per task before the final merge.
     """
-    cols = order or ["fecha_banco", "id"] + [c for c in NOTICE_COLUMNS if c not in ("fecha_banco", "id")]
+    cols = order or PAGE_ORDER
     keys = [F.col(c).asc_nulls_first() for c in cols]
     skip = (page - 1) * size
     top = view.orderBy(*keys).offset(skip).limit(size)

@@ -21,6 +21,7 @@ from embargo_spark.functions.categories import (
 from embargo_spark.functions.text import is_valid_month, strip
 from embargo_spark.operators.quantiles import exact_quantiles
 from embargo_spark.schema import BANKS
+from embargo_spark.session import stored
 
 AMOUNT_SUM_TYPE = "decimal(38,2)"
 
@@ -171,9 +172,14 @@ def positive_amounts(view: DataFrame) -> DataFrame:
     )
 
 
+def stored_amounts(view: DataFrame) -> DataFrame:
+    """Positive amounts as a table of one column, so that reports of several steps read the notices once."""
+    return stored(positive_amounts(view), "positive_amounts")
+
+
 def amount_stats(view: DataFrame) -> DataFrame:
     """n, min, max, mean, exact median and quartiles, sample stddev of positive amounts."""
-    values = positive_amounts(view)
+    values = stored_amounts(view)
     q = exact_quantiles(values, "amount", {"median": 0.5, "q1": 0.25, "q3": 0.75})
     return values.agg(
         F.count(F.lit(1)).alias("n"),
@@ -202,9 +208,9 @@ def amount_stats_approx(view: DataFrame, accuracy: int = 10000) -> DataFrame:
     )
 
 
-def tukey_fences(view: DataFrame, k: float = 1.5) -> dict[str, float | None]:
-    """Exact q1 and q3 of positive amounts and the fences around them (None without values)."""
-    q = exact_quantiles(positive_amounts(view), "amount", {"q1": 0.25, "q3": 0.75})
+def tukey_fences(values: DataFrame, k: float = 1.5) -> dict[str, float | None]:
+    """Exact q1 and q3 of ``amount`` and the fences around them (None without values)."""
+    q = exact_quantiles(values, "amount", {"q1": 0.25, "q3": 0.75})
     if q["q1"] is None:
         return {"q1": None, "q3": None, "lower": None, "upper": None}
     iqr = q["q3"] - q["q1"]
@@ -213,10 +219,11 @@ def tukey_fences(view: DataFrame, k: float = 1.5) -> dict[str, float | None]:
 
 def amount_outliers(view: DataFrame, k: float = 1.5) -> DataFrame:
     """Tukey fences with inlier and outlier counts and the outlier share."""
-    f = tukey_fences(view, k)
+    values = stored_amounts(view)
+    f = tukey_fences(values, k)
     x = F.col("amount")
     inside = x.between(F.lit(f["lower"]), F.lit(f["upper"])) if f["lower"] is not None else F.lit(False)
-    counts = positive_amounts(view).agg(
+    counts = values.agg(
         F.count_if(inside).alias("inliers"),
         F.count(F.lit(1)).alias("_all"),
     )
@@ -230,10 +237,11 @@ def amount_outliers(view: DataFrame, k: float = 1.5) -> DataFrame:
 
 def amount_inliers(view: DataFrame, k: float = 1.5) -> DataFrame:
     """Positive amounts within the Tukey fences."""
-    f = tukey_fences(view, k)
+    values = stored_amounts(view)
+    f = tukey_fences(values, k)
     if f["lower"] is None:
-        return positive_amounts(view).filter(F.lit(False))
-    return positive_amounts(view).filter(F.col("amount").between(F.lit(f["lower"]), F.lit(f["upper"])))
+        return values
+    return values.filter(F.col("amount").between(F.lit(f["lower"]), F.lit(f["upper"])))
 
 
 def amount_histogram(view: DataFrame, bins: int = 50, k: float = 1.5) -> DataFrame:
@@ -381,14 +389,13 @@ def facet_options(view: DataFrame) -> DataFrame:
         fixed = F.when(F.col("facet") == facet, order_position(F.col("value"), order)).otherwise(fixed)
     keyed = pairs.select("facet", "value", F.coalesce(fixed, F.lit(0)).alias("_key"))
     valid = is_valid_month(F.col("value"))
-    any_valid = keyed.filter((F.col("facet") == "month") & valid).agg(F.count(F.lit(1)) > 0).scalar()
     keep = (
         F.when(F.col("facet").isin(list(orders)), F.col("_key") > 0)
-        .when(F.col("facet") == "month", valid | ~any_valid)
+        .when(F.col("facet") == "month", valid | ~F.bool_or(valid).over(Window.partitionBy("facet")))
         .otherwise(F.lit(True))
     )
     order = Window.partitionBy("facet").orderBy("_key", "value")
-    return keyed.filter(keep).select("facet", "value", F.row_number().over(order).cast("int").alias("position"))
+    return keyed.withColumn("_keep", keep).filter("_keep").select("facet", "value", F.row_number().over(order).cast("int").alias("position"))
 
 
 def dashboard_cube(view: DataFrame) -> DataFrame:

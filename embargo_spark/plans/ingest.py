@@ -19,6 +19,7 @@ from embargo_spark.functions.values import coerce_amount as coerce_amount_expr
 from embargo_spark.functions.values import parse_timestamp
 from embargo_spark.operators import merging, validation
 from embargo_spark.operators.cleaning import RARE_RULE_COLUMNS, collapse_rare, typed_fields
+from embargo_spark.operators.sampling import sample_cap, sample_fraction
 from embargo_spark.schema import NOTICE_COLUMNS, NOTICE_DDL
 from embargo_spark.session import read_existing, read_table, stored, table_folder, work_path
 from embargo_spark.sources import extracts
@@ -88,24 +89,39 @@ def parse_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def consolidate(lines_df: DataFrame, out: str, rare_min: int = 10) -> DataFrame:
+def consolidate(
+    lines_df: DataFrame, out: str, rare_min: int = 10, frac: float = 1.0, n_per_month: int | None = None, seed: int = 42,
+) -> DataFrame:
     """Consolidate extract lines into the table ``out/notices``, replacing it, and read it back.
 
     Lines are parsed and typed once and staged as Parquet in this run's work
     folder, from which the rare values are counted and the table is written.
-    ``out/file_counts`` tells per file how many rows were read, padded and
-    folded.  Fails when no file yields a data row.
+    ``frac`` keeps that share of each month label's rows; ``n_per_month`` keeps
+    so many at most and takes priority.  ``out/file_counts`` tells per file how
+    many rows were read, padded, folded and kept.  Fails when no file yields a
+    data row.
     """
     spark = lines_df.sparkSession
     staged = stored(typed_fields(extracts.parse_rows(lines_df), keep=["file_id", "repair"]), "consolidate_rows")
     if staged.isEmpty():
         raise ValueError("no extract file yields a data row")
-    extracts.repair_counts(staged).write.mode("overwrite").parquet(f"{out}/file_counts")
-    notices = collapse_rare(staged.select(*NOTICE_COLUMNS), RARE_RULE_COLUMNS, rare_min, count_nulls=True)
+    counts = extracts.repair_counts(staged).withColumn("kept", F.col("rows"))
+    notices = collapse_rare(staged.select("file_id", *NOTICE_COLUMNS), RARE_RULE_COLUMNS, rare_min, count_nulls=True)
+    if n_per_month is not None or frac < 1:
+        sample = sample_fraction(notices, ["mes"], frac, seed) if n_per_month is None else sample_cap(notices, ["mes"], n_per_month, seed)
+        notices = stored(sample, "consolidate_sample")
+        kept = notices.groupBy("file_id").agg(F.count(F.lit(1)).alias("kept"))
+        counts = counts.drop("kept").join(kept, "file_id", "left").fillna(0, ["kept"])
+    counts.write.mode("overwrite").parquet(f"{out}/file_counts")
     write_notices(notices, f"{out}/notices")
     return read_notices(spark, f"{out}/notices")
 
 
+def consolidate_files(spark: SparkSession, paths: str | list[str], out: str, **options: float | None) -> DataFrame:
+    """Consolidate the extract files at ``paths`` (folders, paths or globs), with the options of ``consolidate``."""
+    return consolidate(extracts.read_lines(spark, paths), out, **options)
+
+
 def consolidate_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """All extract files consolidated into the notice table, which every run replaces."""
     return consolidate(lines(spark, data_dir), table_folder(spark, "consolidated", data_dir))

@@ -15,7 +15,9 @@ from embargo_spark.plans.sql import (
     strip_sql,
     valid_month_sql,
 )
+from embargo_spark.schema import NOTICE_COLUMNS, NOTICE_DDL
 from embargo_spark.session import read_table, table_folder
+from embargo_spark.sources import pages
 
 # A dashboard request: the facet selection and the search term used by the
 # filtered reports below unless the caller passes its own.
@@ -109,6 +111,19 @@ PAGE_ROWS_SQL = (
 )
 
 
+def report_pages(spark: SparkSession, data_dir: str, size: int = 100) -> DataFrame:
+    """The whole report view in numbered pages, from a stored copy that gives any page without sorting again."""
+    path = table_folder(spark, "report_pages", data_dir)
+    pages.write_pages(view(spark, data_dir).select(*NOTICE_COLUMNS), filters.PAGE_ORDER, path)
+    return pages.read_pages(spark, path, NOTICE_DDL, size).select("page", "row_number", *NOTICE_COLUMNS)
+
+
+REPORT_PAGES_SQL = (
+    f"WITH {REPORT_VIEW_CTE}, numbered AS (SELECT row_number() OVER (ORDER BY {_PAGE_ORDER}) AS row_number, {NOTICE_SELECT} FROM rv) "
+    "SELECT (row_number - 1) // 100 + 1 AS page, * FROM numbered"
+)
+
+
 def monthly_type_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of each raw type among the rows of each valid month label."""
     return reports.monthly_type_share(view(spark, data_dir))

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from embargo_spark.operators.cleaning import report_view
-from embargo_spark.plans import classification, forecasts, series
+from embargo_spark.plans import classification, forecasts, ingest, series
 from embargo_spark.schema import NOTICE_COLUMNS
-from embargo_spark.session import read_table, table_folder, work_path
+from embargo_spark.session import read_table, table_folder, table_path, work_path
 from embargo_spark.sources import exports
 from embargo_spark.sources.notices import read_notices, write_notices
 from embargo_spark.sources.results import read_result, read_results, write_result, write_results
@@ -86,3 +86,17 @@ def train_and_predict(spark: SparkSession, data_dir: str, horizon: int = 12) ->
         "tabla", "mes", "real", "pred", "limite_inferior", "limite_superior", "nivel_confianza", "horizonte_meses",
         "modelo", "clase", "precision", "recall", "f1", "soporte", "matriz_confusion", "clases_matriz",
     )
+
+
+def extracts_to_results(
+    spark: SparkSession, paths: str | list[str], out: str, frac: float = 1.0, n_per_month: int | None = None, seed: int = 42, horizon: int = 12,
+) -> DataFrame:
+    """From raw extract files to the consolidated notices and the fitted result tables, whose rows are returned.
+
+    ``paths`` and the sampling options are those of ``consolidate_files``.  The
+    notices are written below ``out`` under the name that all jobs read, so
+    every other job can run on that folder too.
+    """
+    notices = ingest.consolidate_files(spark, paths, f"{out}/consolidated", frac=frac, n_per_month=n_per_month, seed=seed)
+    write_notices(notices, table_path(out, "notices"))
+    return train_and_predict(spark, out, horizon)

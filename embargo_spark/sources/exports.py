@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 ISO_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"
 
 _CSV = {"header": True, "encoding": "UTF-8", "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
-def _counts(df: DataFrame, rows: int) -> DataFrame:
-    return df.sparkSession.createDataFrame([(rows, len(df.columns))], "rows bigint, columns int")
+def _counted(df: DataFrame) -> tuple[DataFrame, Observation]:
+    """``df`` with a counter of the rows that pass while it is written."""
+    seen = Observation()
+    return df.observe(seen, F.count(F.lit(1)).alias("rows")), seen
+
+
+def _counts(df: DataFrame, seen: Observation) -> DataFrame:
+    return df.sparkSession.createDataFrame([(seen.get["rows"], len(df.columns))], "rows bigint, columns int")
 
 
 def export_csv(df: DataFrame, path: str) -> DataFrame:
@@ -18,23 +25,22 @@ def export_csv(df: DataFrame, path: str) -> DataFrame:
 
     Values with commas, quotes or line breaks are quoted with quotes
     doubled; timestamps are ISO text and nulls empty fields.  Rows are
-    counted by reading the written files back as CSV, which also proves
-    they parse.
+    counted while they are written.
     """
+    rows, seen = _counted(df)
     (
-        df.write.mode("overwrite")
+        rows.write.mode("overwrite")
         .options(**_CSV)
         .option("timestampNTZFormat", ISO_TIMESTAMP)
         .option("nullValue", "")
         .option("emptyValue", '""')
         .csv(path)
     )
-    rows = df.sparkSession.read.options(**_CSV).option("multiLine", True).csv(path).count()
-    return _counts(df, rows)
+    return _counts(df, seen)
 
 
 def export_json(df: DataFrame, path: str) -> DataFrame:
     """Write JSON Lines with ISO timestamps and numeric amounts; return rows and columns."""
-    df.write.mode("overwrite").option("timestampNTZFormat", ISO_TIMESTAMP).json(path)
-    rows = df.sparkSession.read.json(path).count()
-    return _counts(df, rows)
+    rows, seen = _counted(df)
+    rows.write.mode("overwrite").option("timestampNTZFormat", ISO_TIMESTAMP).json(path)
+    return _counts(df, seen)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from embargo_spark.schema import NOTICE_COLUMNS, NOTICE_SCHEMA
+from embargo_spark.schema import NOTICE_COLUMNS, NOTICE_DDL
 
 # Rows per output file; keeps files bounded when one month holds much of the data.
 MAX_RECORDS_PER_FILE = 5_000_000
@@ -29,6 +29,12 @@ def write_notices(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     )
 
 
-def read_notices(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Read the notice table with its explicit schema, columns in notice column order."""
-    return spark.read.schema(NOTICE_SCHEMA).format(fmt).load(path).select(*NOTICE_COLUMNS)
+def read_notices(spark: SparkSession, path: str, fmt: str = "parquet", months: list[str] | None = None) -> DataFrame:
+    """Read the notice table with its explicit schema, columns in notice column order.
+
+    ``months`` names the month labels wanted; only their partitions are read.
+    """
+    notices = spark.read.schema(f"{NOTICE_DDL}, month string").format(fmt).load(path)
+    if months is not None:
+        notices = notices.filter(F.col("month").isin(months))
+    return notices.select(*NOTICE_COLUMNS)

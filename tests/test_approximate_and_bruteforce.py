@@ -29,12 +29,12 @@ def _amount(text):
 
 
 def _date(text):
-    """Two-digit ISO date, optionally with a time, as Spark's patterns read them."""
+    """Two-digit ISO date, optionally with a time of up to six digits after the point."""
     t = (text or "").strip()
-    if not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?", t):
+    if not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?)?", t):
         return None
     try:
-        return datetime.datetime.strptime(t, "%Y-%m-%d %H:%M:%S" if " " in t else "%Y-%m-%d")
+        return datetime.datetime.strptime(t, "%Y-%m-%d" + " %H:%M:%S" * (" " in t) + ".%f" * ("." in t))
     except ValueError:
         return None
 
