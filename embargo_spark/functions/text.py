@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -46,3 +49,8 @@ def is_valid_month(col: Column) -> Column:
 def contains_ignore_case(col: Column, term: str) -> Column:
     """Literal, case-blind substring test; a null column never matches."""
     return F.coalesce(F.contains(F.lower(col), F.lit(term.lower())), F.lit(False))
+
+
+def any_contains(columns: list[str], term: str) -> Column:
+    """True where one of ``columns`` contains ``term`` literally, ignoring case."""
+    return reduce(or_, [contains_ignore_case(F.col(c), term) for c in columns])

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from embargo_spark.functions.categories import canonical_status, canonical_type, document_class
-from embargo_spark.functions.text import contains_ignore_case, strip
+from embargo_spark.functions.text import any_contains, strip
 from embargo_spark.schema import NOTICE_COLUMNS
 
 SEARCH_COLUMNS = ["entidad_bancaria", "ciudad", "entidad_remitente", "nombres", "identificacion"]
@@ -58,11 +58,7 @@ def text_search(view: DataFrame, term: str | None, min_length: int = 3, cols: li
     """
     if term is None or len(term) < min_length:
         return view
-    cond = None
-    for c in cols or SEARCH_COLUMNS:
-        t = contains_ignore_case(F.col(c), term)
-        cond = t if cond is None else cond | t
-    return view.filter(cond)
+    return view.filter(any_contains(cols or SEARCH_COLUMNS, term))
 
 
 #: The fixed order of report pages.

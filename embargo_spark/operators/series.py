@@ -201,3 +201,23 @@ def atypical_months(series: DataFrame, key: str, k: float = 1.5) -> DataFrame:
     fences = fences.filter(q1 < q3).select(key, (q1 - k * (q3 - q1)).alias("lower"), (q3 + k * (q3 - q1)).alias("upper"))
     found = changes.join(fences, key).filter((F.col("change") < F.col("lower")) | (F.col("change") > F.col("upper")))
     return found.select(key, month_label(F.col("month")).alias("mes"), "notices", "previous", "change", "lower", "upper")
+
+
+def seasonal_factors(series: DataFrame, key: str) -> DataFrame:
+    """How far each calendar month usually lies above or below an ordinary month of the key.
+
+    ``series`` is gap-free.  A month is compared with its trend, the mean of the
+    twelve months around it, in which the outermost two count half.  A key has
+    rows only if every calendar month could be compared and not all are zero.
+    """
+    order = Window.partitionBy(key).orderBy("month")
+    near, wide = order.rowsBetween(-5, 5), order.rowsBetween(-6, 6)
+    around = series.select(
+        key, F.month("month").alias("mes_num"), "notices", F.count("*").over(wide).alias("_n"),
+        (F.sum("notices").over(near) + F.sum("notices").over(wide)).alias("_twice"),
+    )
+    ratios = around.filter("_n = 13 and _twice > 0").withColumn("_ratio", F.col("notices") * 24 / F.col("_twice"))
+    means = ratios.groupBy(key, "mes_num").agg(F.count("*").alias("ratios"), F.avg("_ratio").alias("_mean"))
+    year = Window.partitionBy(key)
+    means = means.select("*", F.count("*").over(year).alias("_months"), F.avg("_mean").over(year).alias("_level"))
+    return means.filter("_months = 12 and _level > 0").select(key, "mes_num", "ratios", (F.col("_mean") / F.col("_level")).alias("factor"))

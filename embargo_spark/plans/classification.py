@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from embargo_spark.functions.categories import canonical_type
-from embargo_spark.operators import classify, evaluation, missing_types
+from embargo_spark.operators import classify, drift, evaluation, missing_types
 from embargo_spark.operators.cleaning import model_view, normalize_categories, report_view
 from embargo_spark.plans.cleaning import MODEL_VIEW_SQL
-from embargo_spark.plans.sql import REPORT_VIEW_CTE, canonical_type_sql
+from embargo_spark.plans.sql import REPORT_VIEW_CTE, canonical_type_sql, valid_month_sql
 from embargo_spark.session import cut_lineage, read_table, stored, work_path
 from embargo_spark.sources.results import read_result, write_result
 
@@ -307,3 +307,32 @@ def predict_missing_types(spark: SparkSession, data_dir: str) -> DataFrame:
     path = work_path(spark, "type_model")
     model.save(path)
     return missing_types.fill(missing_types.TypeModel.load(spark, path), notices)
+
+
+DRIFT_CATEGORIES = ["entidad_remitente", "estado_embargo", "tipo_embargo", "es_cliente"]
+
+
+def input_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each month of the latest year has moved away from the years the classifiers learned from."""
+    return drift.input_drift(report_view(read_table(spark, data_dir, "notices")), DRIFT_CATEGORIES, "montoaembargar")
+
+
+_DRIFT_VALUES = " UNION ALL ".join(f"SELECT mes, '{c}' AS col, CAST({c} AS VARCHAR) AS value FROM v" for c in DRIFT_CATEGORIES)
+INPUT_DRIFT_SQL = f"""
+WITH {REPORT_VIEW_CTE}, v AS (SELECT * FROM rv WHERE {valid_month_sql('mes')}), latest AS (SELECT max(mes[1:4]) AS year FROM v),
+l AS ({_DRIFT_VALUES}),
+e AS (SELECT col, value, count(*) / sum(count(*)) OVER (PARTITION BY col) AS share FROM l, latest WHERE mes[1:4] < year GROUP BY col, value),
+m AS (SELECT mes, col, value, count(*) AS n, count(*) / sum(count(*)) OVER (PARTITION BY mes, col) AS share FROM l, latest WHERE mes[1:4] = year GROUP BY mes, col, value),
+grid AS (SELECT k.mes, k.col, u.value FROM (SELECT DISTINCT mes, col FROM m) k JOIN (SELECT col, value FROM e UNION SELECT col, value FROM m) u ON u.col = k.col),
+early AS (SELECT montoaembargar AS x, sum(count(*)) OVER (ORDER BY montoaembargar) / sum(count(*)) OVER () AS below FROM v, latest WHERE mes[1:4] < year GROUP BY x),
+late AS (SELECT mes, montoaembargar AS x, sum(count(*)) OVER (PARTITION BY mes ORDER BY montoaembargar) / sum(count(*)) OVER (PARTITION BY mes) AS below
+    FROM v, latest WHERE mes[1:4] = year GROUP BY mes, x),
+points AS (SELECT k.mes, u.x FROM (SELECT DISTINCT mes FROM late) k, (SELECT x FROM early UNION SELECT x FROM late) u),
+curves AS (SELECT p.mes, coalesce(a.below, 0) AS a, coalesce(b.below, 0) AS b FROM points p ASOF LEFT JOIN early a ON p.x >= a.x ASOF LEFT JOIN late b ON p.mes = b.mes AND p.x >= b.x)
+SELECT g.mes, g.col AS "column", CAST(sum(m.n) AS BIGINT) AS notices, sum(abs(coalesce(m.share, 0) - coalesce(e.share, 0))) / 2 AS drift,
+    CAST(coalesce(sum(m.n) FILTER (WHERE e.share IS NULL), 0) AS BIGINT) AS unseen
+FROM grid g LEFT JOIN m ON m.mes = g.mes AND m.col = g.col AND m.value = g.value LEFT JOIN e ON e.col = g.col AND e.value = g.value
+WHERE EXISTS (SELECT 1 FROM e) GROUP BY g.mes, g.col
+UNION ALL
+SELECT c.mes, 'montoaembargar', (SELECT count(*) FROM v WHERE v.mes = c.mes), max(abs(a - b)), NULL FROM curves c WHERE EXISTS (SELECT 1 FROM early) GROUP BY c.mes
+"""

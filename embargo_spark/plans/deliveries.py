@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from embargo_spark.functions.categories import canonical_status
 from embargo_spark.functions.text import category
+from embargo_spark.operators import history
 from embargo_spark.plans.sql import canonical_status_sql, category_sql
-from embargo_spark.session import read_table
+from embargo_spark.session import read_table, stored, table_folder
 
 _PERIOD = r"^([0-9]{4})-S([12])$"
 
@@ -83,3 +84,23 @@ WITH s AS (
 )
 SELECT g.*, files FROM g JOIN listed USING (id) WHERE len(files) > 1
 """
+
+
+def status_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods in which each status of a notice held, from a stored history that takes in further files."""
+    table = table_folder(spark, "status_history", data_dir)
+    history.merge(read_table(spark, data_dir, "deliveries"), read_table(spark, data_dir, "delivery_files"), table)
+    return stored(history.periods(spark, table), "status_periods")
+
+
+STATUS_HISTORY_SQL = f"""
+WITH s AS (
+    SELECT d.id, f.received_at, coalesce({canonical_status_sql('d.estado_embargo')}, {category_sql('d.estado_embargo')}) AS status,
+        row_number() OVER (PARTITION BY d.id, f.received_at ORDER BY d.file_id DESC, d.line_no DESC) AS place
+    FROM deliveries d JOIN delivery_files f ON f.file_id = d.file_id WHERE d.id IS NOT NULL
+), m AS (
+    SELECT id, status, received_at, row_number() OVER w = 1 OR status IS DISTINCT FROM lag(status) OVER w AS new
+    FROM s WHERE place = 1 WINDOW w AS (PARTITION BY id ORDER BY received_at)
+)
+SELECT id, status, received_at AS valid_from, lead(received_at) OVER (PARTITION BY id ORDER BY received_at) AS valid_to FROM m WHERE new
+"""

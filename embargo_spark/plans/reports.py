@@ -17,7 +17,7 @@ from embargo_spark.plans.sql import (
 )
 from embargo_spark.schema import NOTICE_COLUMNS, NOTICE_DDL
 from embargo_spark.session import read_table, table_folder
-from embargo_spark.sources import pages
+from embargo_spark.sources import pages, search_index
 
 # A dashboard request: the facet selection and the search term used by the
 # filtered reports below unless the caller passes its own.
@@ -30,6 +30,8 @@ DASHBOARD_SELECTION = {
     "months": ["2023-06", "2023-07", "2024-01"],
 }
 DASHBOARD_SEARCH = "quiñon"
+# Searches that are answered together: names, a sender, part of an id and signs that stand for themselves.
+SEARCH_TERMS = [DASHBOARD_SEARCH, "Recaudo Fiscal", "950100000", "y cia s.a.s", "%fiscal"]
 
 
 def view(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,6 +69,21 @@ _SEARCH_WHERE = " OR ".join(
 TEXT_SEARCH_SQL = f"WITH {REPORT_VIEW_CTE} SELECT {NOTICE_SELECT} FROM rv WHERE {_SEARCH_WHERE}"
 
 
+def search_many_terms(spark: SparkSession, data_dir: str, terms: list[str] | None = None) -> DataFrame:
+    """Each search term with the report rows that contain it, from a stored index that names the files to read."""
+    path = table_folder(spark, "search_index", data_dir)
+    rows = view(spark, data_dir).select(*NOTICE_COLUMNS)
+    search_index.write_index(rows, filters.SEARCH_COLUMNS, ["identificacion", "nombres"], path)
+    return search_index.search(spark, path, NOTICE_DDL, filters.SEARCH_COLUMNS, SEARCH_TERMS if terms is None else terms)
+
+
+_TERM_MATCHES = " OR ".join(f"coalesce(contains(lower({c}), lower(term)), false)" for c in filters.SEARCH_COLUMNS)
+SEARCH_MANY_TERMS_SQL = (
+    f"WITH {REPORT_VIEW_CTE}, terms AS (SELECT unnest([{', '.join(map(repr, SEARCH_TERMS))}]) AS term) "
+    f"SELECT term, {NOTICE_SELECT} FROM rv JOIN terms ON {_TERM_MATCHES}"
+)
+
+
 def filtered_kpis(spark: SparkSession, data_dir: str, selection: dict | None = None, term: str = DASHBOARD_SEARCH) -> DataFrame:
     """Key figures of the report view after a facet selection and a text search."""
     rows = filters.text_search(filters.facet_filter(view(spark, data_dir), **(selection or DASHBOARD_SELECTION)), term)

@@ -323,3 +323,20 @@ ATYPICAL_MONTHS_SQL = (
     "CAST(change AS BIGINT) AS change, CAST(lower AS DOUBLE) AS lower, CAST(upper AS DOUBLE) AS upper "
     "FROM d JOIN b USING (sender) WHERE change < lower OR change > upper"
 )
+
+
+def seasonal_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per city, how far each calendar month usually lies above or below an ordinary month."""
+    return series.seasonal_factors(series.labelled_series(report_view(notices(spark, data_dir)), "ciudad"), "ciudad")
+
+
+SEASONAL_FACTORS_SQL = (
+    f"WITH {REPORT_VIEW_CTE}, l AS (SELECT ciudad, CAST(mes || '-01' AS DATE) AS month, count(*) AS n FROM rv WHERE {valid_month_sql('mes')} GROUP BY 1, 2), "
+    "c AS (SELECT ciudad, CAST(unnest(generate_series(min(month), (SELECT max(month) FROM l), INTERVAL 1 MONTH)) AS DATE) AS month FROM l GROUP BY ciudad), "
+    "f AS (SELECT ciudad, month, coalesce(n, 0) AS n FROM c LEFT JOIN l USING (ciudad, month)), "
+    "t AS (SELECT a.ciudad, a.month, a.n, sum(b.n * CASE WHEN abs(datediff('month', a.month, b.month)) = 6 THEN 0.5 ELSE 1 END) / 12 AS trend "
+    "FROM f a JOIN f b ON a.ciudad = b.ciudad AND b.month BETWEEN a.month - INTERVAL 6 MONTH AND a.month + INTERVAL 6 MONTH GROUP BY 1, 2, 3 HAVING count(*) = 13), "
+    "m AS (SELECT ciudad, CAST(month(month) AS INTEGER) AS mes_num, count(*) AS ratios, avg(n / trend) AS mean FROM t WHERE trend > 0 GROUP BY 1, 2), "
+    "y AS (SELECT ciudad, avg(mean) AS level FROM m GROUP BY ciudad HAVING count(*) = 12 AND avg(mean) > 0) "
+    "SELECT ciudad, mes_num, ratios, mean / level AS factor FROM m JOIN y USING (ciudad)"
+)
