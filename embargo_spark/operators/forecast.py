@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import datetime
 import math
+from functools import reduce
+from operator import and_
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
@@ -20,7 +22,7 @@ from pyspark.sql import functions as F
 
 from embargo_spark.functions.calendar import month_label
 from embargo_spark.operators.evaluation import residual_scale
-from embargo_spark.operators.series import MODEL_FEATURES, add_trailing_mean
+from embargo_spark.operators.series import MODEL_FEATURES, add_trailing_mean, fill_month_gaps
 from embargo_spark.session import cut_lineage, stored
 
 # Interval rule: z for a 95% band, cap on the half-width as a multiple of the
@@ -35,16 +37,21 @@ def confidence_label(h: Column) -> Column:
     return F.when(h <= 3, F.lit("Alta")).when(h <= 6, F.lit("Media")).otherwise(F.lit("Baja"))
 
 
+def half_width(pred: Column, scale: Column, h: Column) -> Column:
+    """Distance of the bounds from the prediction: min(1.96·s·√h, max(1.35·p, 500)); a scale of 0 or less becomes 1."""
+    s = F.when(scale <= 0, F.lit(1.0)).otherwise(scale.cast("double"))
+    return F.least(F.lit(Z_95) * s * F.sqrt(h.cast("double")), F.greatest(F.lit(CAP_FACTOR) * pred, F.lit(CAP_FLOOR)))
+
+
 def add_intervals(forecast: DataFrame, pred: str, scale: str = "scale", horizon: str = "horizonte_meses") -> DataFrame:
     """Bounds that widen with √horizon and are capped by the prediction's size.
 
     half = min(1.96·s·√h, max(1.35·p, 500)); low = max(0, p − half);
     high = p + half; a scale of 0 or less becomes 1; all rounded to 2 places.
     """
-    s = F.when(F.col(scale) <= 0, F.lit(1.0)).otherwise(F.col(scale).cast("double"))
     p = F.col(pred).cast("double")
     h = F.col(horizon)
-    half = F.least(F.lit(Z_95) * s * F.sqrt(h.cast("double")), F.greatest(F.lit(CAP_FACTOR) * p, F.lit(CAP_FLOOR)))
+    half = half_width(p, F.col(scale), h)
     return forecast.withColumn("limite_inferior", F.round(F.greatest(F.lit(0.0), p - half), 2)).withColumn(
         "limite_superior", F.round(p + half, 2)
     ).withColumn(pred, F.round(p, 2)).withColumn("nivel_confianza", confidence_label(h))
@@ -202,6 +209,7 @@ def backtest(split: DataFrame, target: str, keys: list[str] | None = None, model
     train = split.filter((F.col("split") == "train") & usable(target)).cache()
     test = split.filter((F.col("split") == "test") & usable(target))
     fitted = fit(train, target, model)
+    train.unpersist()
     if fitted is None or test.isEmpty():
         spark = split.sparkSession
         empty = spark.createDataFrame([], f"{', '.join(f'{k} string' for k in keys)}{', ' if keys else ''}mes string, real double, pred double")
@@ -345,3 +353,43 @@ def held_out_forecast(series: DataFrame, key: str, months: int = 12) -> DataFram
     return ahead.join(real, [key, "month"]).select(
         key, month_label(F.col("month")).alias("mes"), "horizonte_meses", "real", "pred", "limite_inferior", "limite_superior", outside.alias("alert"),
     )
+
+
+def additive_forecast(counts: DataFrame, keys: list[str], total: Column, months: int = 12) -> DataFrame:
+    """Forecast the ``months`` months after the last one for many series at once, so that parts add up to their total.
+
+    ``counts`` has (keys, month, notices) for months with notices, also of the
+    series that ``total`` picks, which holds all rows.  A prediction is the
+    series' mean over the last year times the calendar month's usual ratio to such
+    a mean, taken from the total.  All series share that ratio, so predictions add
+    up wherever counts do.  The same rule, applied to earlier months, gives the
+    residual scale of every series.
+    """
+    counts = stored(counts, "series_counts")
+    first, last = counts.agg(F.min("month"), F.max("month")).first()
+    series = fill_month_gaps(counts, keys, ["notices"], end=F.lit(last).cast("date"))
+    ordinal = F.year("month") * 12 + F.month("month")
+    known = F.months_between("month", F.lit(first).cast("date"))
+    year = Window.partitionBy(*keys).orderBy(ordinal).rangeBetween(-12, -1)
+    levels = series.select(*keys, "month", "notices", known.alias("_known"), (F.coalesce(F.sum("notices").over(year), F.lit(0)) / 12).alias("_level"))
+    levels = stored(levels, "series_levels")
+    whole_year = levels.filter("_known >= 12")
+    season = whole_year.filter(total).groupBy(F.month("month").alias("_mes_num")).agg(F.try_divide(F.sum("notices"), F.sum("_level")).alias("_season"))
+
+    def predicted(rows: DataFrame) -> DataFrame:
+        factors = rows.withColumn("_mes_num", F.month("month")).join(F.broadcast(season), "_mes_num", "left")
+        return factors.withColumn("pred", F.col("_level") * F.coalesce("_season", F.lit(1.0)))
+
+    scale = residual_scale(predicted(whole_year).withColumnRenamed("notices", "real"), levels, keys, value="notices")
+    months_known = 1 + F.months_between(F.lit(last).cast("date"), F.lit(first).cast("date"))
+    recent = levels.filter(F.col("month") > F.add_months(F.lit(last).cast("date"), -12))
+    now = recent.groupBy(*keys).agg((F.sum("notices") / F.least(months_known, F.lit(12.0))).alias("_level"))
+    ahead = now.withColumn("horizonte_meses", F.explode(F.sequence(F.lit(1), F.lit(months))))
+    ahead = predicted(ahead.withColumn("month", F.add_months(F.lit(last).cast("date"), F.col("horizonte_meses"))))
+    scale = scale.select(*[F.col(k).alias(f"_s_{k}") for k in keys], "scale")
+    same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_s_{k}")) for k in keys])
+    half = half_width(F.col("pred"), F.col("scale"), F.col("horizonte_meses"))
+    return ahead.join(scale, same).select(
+        *keys, month_label(F.col("month")).alias("mes"), "horizonte_meses", "pred",
+        F.greatest(F.lit(0.0), F.col("pred") - half).alias("limite_inferior"), (F.col("pred") + half).alias("limite_superior"),
+    )

@@ -7,11 +7,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from embargo_spark.functions.calendar import month_label
+from embargo_spark.functions.text import is_valid_month
 from embargo_spark.operators import evaluation, forecast, series
 from embargo_spark.operators.cleaning import report_view
 from embargo_spark.plans import series as series_jobs
 from embargo_spark.plans.series import NAIVE_CTE
-from embargo_spark.session import work_path
+from embargo_spark.session import stored, work_path
 from embargo_spark.sources.results import read_result, write_result
 
 HORIZON = 12
@@ -109,11 +110,25 @@ def _store(df: DataFrame, name: str) -> DataFrame:
     return read_result(df.sparkSession, path, name)
 
 
-def fitted_backtest(spark: SparkSession, data_dir: str, target: str, model: str = "glm"):
+def split_series(spark: SparkSession, data_dir: str, target: str, key: dict | None = None) -> DataFrame:
+    """Feature rows of the monthly series, marked train or test.
+
+    ``key`` gives a series for each of its values.  They all run to the same last
+    month, zero-filled, so they share an origin and a test year.
+    """
+    if key:
+        rollup = series.monthly_rollup(series_jobs.notices(spark, data_dir), key)
+        last = rollup.agg(F.max("month")).scalar()
+        features = series.feature_table(series.fill_month_gaps(rollup, list(key), end=last), list(key))
+    else:
+        features = series_jobs.monthly_feature_table(spark, data_dir)
+    return stored(series.temporal_split(features, target, list(key or {})), "forecast_rows")
+
+
+def fitted_backtest(spark: SparkSession, data_dir: str, target: str, key: dict | None = None, model: str = "glm"):
     """Feature table, backtest rows and fitted model of one target."""
-    ft = series_jobs.monthly_feature_table(spark, data_dir)
-    sp = series.temporal_split(ft, target).cache()
-    bt, fitted = forecast.backtest(sp, target, model=model)
+    sp = split_series(spark, data_dir, target, key)
+    bt, fitted = forecast.backtest(sp, target, list(key or {}), model)
     return sp, bt, fitted
 
 
@@ -122,20 +137,24 @@ def _backtest_table(spark: SparkSession, data_dir: str, target: str) -> DataFram
     return _store(backtest_columns(bt, target), f"predicciones_{target}_validacion")
 
 
-def backtest_columns(bt: DataFrame, target: str) -> DataFrame:
+def backtest_columns(bt: DataFrame, target: str, keys: list[str] | None = None) -> DataFrame:
     """Backtest rows under the column names of the stored table."""
-    return bt.select("mes", F.col("real").cast("long").alias(f"real_{target}"), F.col("pred").alias(f"pred_{target}"))
+    return bt.select(*(keys or []), "mes", F.col("real").cast("long").alias(f"real_{target}"), F.col("pred").alias(f"pred_{target}"))
+
 
+def fitted_tables(spark: SparkSession, data_dir: str, target: str, horizon: int = HORIZON, key: dict | None = None) -> dict[str, DataFrame]:
+    """Backtest and forecast of one target by table name; both empty where no backtest is possible.
 
-def fitted_tables(spark: SparkSession, data_dir: str, target: str, horizon: int = HORIZON) -> dict[str, DataFrame]:
-    """Backtest and forecast of one target by table name; both empty where no backtest is possible."""
-    sp, bt, fitted = fitted_backtest(spark, data_dir, target)
+    With a ``key``, one shared model serves all of its series, and its columns come first.
+    """
+    keys = list(key or {})
+    sp, bt, fitted = fitted_backtest(spark, data_dir, target, key)
     if fitted is None or bt.isEmpty():
-        fc = spark.createDataFrame([], _forecast_schema([], f"pred_{target}"))
+        fc = spark.createDataFrame([], _forecast_schema(keys, f"pred_{target}"))
     else:
-        fc = model_forecast(sp, bt, target, horizon=horizon)
+        fc = model_forecast(sp, bt, target, keys, horizon=horizon)
     return {
-        f"predicciones_{target}_validacion": backtest_columns(bt, target),
+        f"predicciones_{target}_validacion": backtest_columns(bt, target, keys),
         f"predicciones_{target}_futuro": fc,
     }
 
@@ -195,35 +214,18 @@ def demandados_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keyed_forecast(spark: SparkSession, data_dir: str, key: dict, model: str = "glm") -> DataFrame:
-    """Forecast notices twelve months ahead for every series of ``key`` with one shared model.
-
-    Each key's series runs from its first month to the global last month,
-    zero-filled, so all forecasts share an origin; the test year is the
-    latest calendar year overall.
-    """
-    keys = list(key)
-    rollup = series.monthly_rollup(series_jobs.notices(spark, data_dir), key)
-    last = rollup.agg(F.max("month")).scalar()
-    filled = series.fill_month_gaps(rollup, keys, end=last)
-    ft = series.feature_table(filled, keys)
-    sp = series.temporal_split(ft, "oficios", keys).cache()
-    bt, fitted = forecast.backtest(sp, "oficios", keys, model)
-    return model_forecast(sp, bt, "oficios", keys, model)
+    """Forecast notices twelve months ahead for every series of ``key`` with one shared model."""
+    sp, bt, _ = fitted_backtest(spark, data_dir, "oficios", key, model)
+    return model_forecast(sp, bt, "oficios", list(key), model)
 
 
 def keyed_backtest(spark: SparkSession, data_dir: str, key: dict, model: str = "glm") -> DataFrame:
     """One shared count model's one-step-ahead backtest for every series of ``key``.
 
-    Series as in ``keyed_forecast``; the model is fitted on the training
-    years of all series at once and scored on each series' test-year months.
+    The model is fitted on the training years of all series at once and scored
+    on each series' test-year months.
     """
-    keys = list(key)
-    rollup = series.monthly_rollup(series_jobs.notices(spark, data_dir), key)
-    last = rollup.agg(F.max("month")).scalar()
-    ft = series.feature_table(series.fill_month_gaps(rollup, keys, end=last), keys)
-    sp = series.temporal_split(ft, "oficios", keys).cache()
-    bt, _ = forecast.backtest(sp, "oficios", keys, model)
-    return bt
+    return fitted_backtest(spark, data_dir, "oficios", key, model)[1]
 
 
 def keyed_backtest_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -251,3 +253,21 @@ def forecast_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per city, the last twelve months against a forecast made before them, with months outside its bounds marked."""
     monthly = series.labelled_series(report_view(series_jobs.notices(spark, data_dir)), "ciudad")
     return forecast.held_out_forecast(monthly, "ciudad")
+
+
+PLAN_LEVELS = ["entidad_bancaria", "ciudad", "entidad_remitente"]
+
+
+def volume_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Notices expected in the next twelve months in total and by bank, city and sender, with figures that add up."""
+    report = report_view(series_jobs.notices(spark, data_dir)).filter(is_valid_month(F.col("mes")))
+    # Rows are counted once by all levels together; each level then adds up those counts.
+    cells = report.groupBy("mes", *PLAN_LEVELS).agg(F.count("*").alias("n"))
+    levels = [F.struct(F.lit("total").alias("level"), F.lit(None).cast("string").alias("value"))]
+    levels += [F.struct(F.lit(c).alias("level"), F.col(c).alias("value")) for c in PLAN_LEVELS]
+    rows = cells.select(F.to_date(F.concat("mes", F.lit("-01"))).alias("month"), "n", F.explode(F.array(*levels)).alias("s"))
+    counts = rows.groupBy("s.level", "s.value", "month").agg(F.sum("n").alias("notices"))
+    plan = forecast.additive_forecast(counts, ["level", "value"], F.col("level") == "total")
+    return stored(plan.withColumnRenamed("pred", "pred_oficios").select(
+        "level", "value", "mes", "horizonte_meses", "pred_oficios", "limite_inferior", "limite_superior",
+    ), "volume_plan")

@@ -66,24 +66,26 @@ def store_result_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
-def train_and_predict(spark: SparkSession, data_dir: str, horizon: int = 12) -> DataFrame:
+def train_and_predict(spark: SparkSession, data_dir: str, horizon: int = 12, key: dict | None = None) -> DataFrame:
     """Fit all models and replace the five result tables in one folder; returns their rows.
 
     ``tabla`` names the table of a row, ``real`` and ``pred`` hold its actual and
-    predicted figures, and columns that the table lacks are null.
+    predicted figures, and columns that the table lacks are null.  A ``key``, such
+    as ``series.bank_key()``, gives backtests and forecasts for each of its series.
     """
+    keys = list(key or {})
     tables = {"resultados_clasificaciones": classification.fitted_class_reports(spark, data_dir)}
     for target in ("oficios", "demandados"):
-        tables |= forecasts.fitted_tables(spark, data_dir, target, horizon)
-    folder = table_folder(spark, "fitted_results", data_dir)
+        tables |= forecasts.fitted_tables(spark, data_dir, target, horizon, key)
+    folder = table_folder(spark, "_by_".join(["fitted_results", *keys]), data_dir)
     write_results(tables, folder)
     parts = []
-    for name, table in read_results(spark, folder).items():
+    for name, table in read_results(spark, folder, keys).items():
         plain = {c: c.split("_")[0] for c in table.columns if c.startswith(("real_", "pred_"))}
         parts.append(table.withColumnsRenamed(plain).withColumn("tabla", F.lit(name)))
     rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
     return rows.select(
-        "tabla", "mes", "real", "pred", "limite_inferior", "limite_superior", "nivel_confianza", "horizonte_meses",
+        "tabla", *keys, "mes", "real", "pred", "limite_inferior", "limite_superior", "nivel_confianza", "horizonte_meses",
         "modelo", "clase", "precision", "recall", "f1", "soporte", "matriz_confusion", "clases_matriz",
     )
 

@@ -32,9 +32,10 @@ def write_result(df: DataFrame, path: str) -> None:
     df.coalesce(1).write.mode("overwrite").options(**_CSV).csv(path)
 
 
-def read_result(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read one result table back with its schema."""
-    return spark.read.schema(RESULT_SCHEMAS[name]).options(**_CSV).csv(path)
+def read_result(spark: SparkSession, path: str, name: str, keys: list[str] | None = None) -> DataFrame:
+    """Read one result table back with its schema; a prediction table of many series begins with their ``keys``."""
+    named = [f"{k} string" for k in keys or [] if name.startswith("predicciones_")]
+    return spark.read.schema(", ".join([*named, RESULT_SCHEMAS[name]])).options(**_CSV).csv(path)
 
 
 def write_results(tables: dict[str, DataFrame], folder: str) -> None:
@@ -43,6 +44,6 @@ def write_results(tables: dict[str, DataFrame], folder: str) -> None:
         write_result(df, f"{folder.rstrip('/')}/{name}")
 
 
-def read_results(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+def read_results(spark: SparkSession, folder: str, keys: list[str] | None = None) -> dict[str, DataFrame]:
     """Read every result table below ``folder``."""
-    return {name: read_result(spark, f"{folder.rstrip('/')}/{name}", name) for name in RESULT_SCHEMAS}
+    return {name: read_result(spark, f"{folder.rstrip('/')}/{name}", name, keys) for name in RESULT_SCHEMAS}

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import datetime
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
-from embargo_spark.plans import classification, cleaning, forecasts, series
+from embargo_spark.operators import forecast
+from embargo_spark.plans import classification, cleaning, forecasts, series, storage
 
 
 @pytest.mark.parametrize(
@@ -51,3 +54,34 @@ def test_defendant_backtest_scores_the_last_year_of_true_counts(spark, sf0001):
     rows = forecasts.demandados_backtest(spark, sf0001).collect()
     assert rows and {r["mes"][:4] for r in rows} == {max(table)[:4]}
     assert all(r["real_demandados"] == table[r["mes"]] and r["pred_demandados"] >= 0 for r in rows)
+
+
+def test_result_tables_of_every_bank(spark, sf0001):
+    rows = storage.train_and_predict(spark, sf0001, horizon=2, key=series.bank_key()).collect()
+    true = {(r["bank"], f"{r['month']:%Y-%m}"): r for r in series.monthly_rollup_by_bank(spark, sf0001).collect()}
+    for target, count in (("oficios", "notices"), ("demandados", "defendants")):
+        ahead = [r for r in rows if r["tabla"] == f"predicciones_{target}_futuro"]
+        assert {r["bank"] for r in ahead} == {b for b, _ in true} and len(ahead) == 2 * len({b for b, _ in true})
+        tested = [r for r in rows if r["tabla"] == f"predicciones_{target}_validacion"]
+        assert tested and all(r["real"] == (true[r["bank"], r["mes"]][count] if (r["bank"], r["mes"]) in true else 0) for r in tested)
+    assert all(r["bank"] is None for r in rows if r["tabla"] == "resultados_clasificaciones")
+
+
+def test_plan_adds_up(spark, sf0001):
+    totals = defaultdict(float)
+    for r in forecasts.volume_plan(spark, sf0001).collect():
+        assert 0 <= r["limite_inferior"] <= r["pred_oficios"] <= r["limite_superior"]
+        totals[r["mes"], r["level"]] += r["pred_oficios"]
+    assert len(totals) == 48
+    assert all(n == pytest.approx(totals[mes, "total"], rel=1e-6) for (mes, _), n in totals.items())
+
+
+@pytest.mark.parametrize("n_months", [3, 30])
+def test_steady_series_stay_steady(spark, n_months):
+    # The series are made up.
+    months = [datetime.date(2021 + m // 12, m % 12 + 1, 1) for m in range(n_months)]
+    parts = {"a": 6, "b": 2, "total": 8}
+    counts = spark.createDataFrame([(k, m, n) for k, n in parts.items() for m in months], "name string, month date, notices long")
+    plan = forecast.additive_forecast(counts, ["name"], F.col("name") == "total").collect()
+    assert len(plan) == 36
+    assert all(r["pred"] == pytest.approx(parts[r["name"]]) for r in plan)
