@@ -122,7 +122,7 @@ def split_series(spark: SparkSession, data_dir: str, target: str, key: dict | No
         features = series.feature_table(series.fill_month_gaps(rollup, list(key), end=last), list(key))
     else:
         features = series_jobs.monthly_feature_table(spark, data_dir)
-    return stored(series.temporal_split(features, target, list(key or {})), "forecast_rows")
+    return series.temporal_split(features, target, list(key or {})).cache()
 
 
 def fitted_backtest(spark: SparkSession, data_dir: str, target: str, key: dict | None = None, model: str = "glm"):
