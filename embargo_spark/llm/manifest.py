@@ -10,6 +10,8 @@ off by descending from the root: the digits of a leaf's rank, to the base
 ``FAN_OUT``, choose the child to open next, and the children passed over are
 collected.  Leaves below one node share the way to it, so they travel as one row
 until they part.  Reversed, the collected parts lead from the leaf to the root.
+Ways and nodes are as many as the rows ask for, so both sides of these joins are
+shuffled: no machine ever holds all of them.
 
 Ranks come from a range sort and a count per partition, so no task needs a whole
 group.  Odd input: a null field counts as ``-``; null groups and ids come first;
@@ -114,7 +116,7 @@ def _siblings(children: Column, digit: Column) -> Column:
 
 def _opened(front: DataFrame, level: DataFrame) -> DataFrame:
     """Look up the children of the nodes that the descent has reached."""
-    return front.join(level.dropDuplicates(["digest"]), "digest")
+    return front.join(level.dropDuplicates(["digest"]).hint("merge"), "digest")
 
 
 def _descended(front: DataFrame, level: DataFrame) -> DataFrame:
@@ -140,13 +142,13 @@ def prove(manifest: Manifest, requests: DataFrame) -> DataFrame:
     for height in range(len(manifest.levels), 1, -1):
         wanted = runs.select("tree", F.expr(f"index div {FAN_OUT ** (height - 2)}").alias("index")).distinct()
         front = front.union(heads.filter(F.col("height") == height).select(front.columns))
-        front = _descended(front, manifest.levels[height - 1]).join(wanted, ["tree", "index"], "left_semi")
+        front = _descended(front, manifest.levels[height - 1]).join(wanted.hint("merge"), ["tree", "index"], "left_semi")
     ends = heads.filter("height = 0").select("tree", "index", "way", F.lit(None).cast("array<string>").alias("children"))
     if manifest.levels:
         front = front.union(heads.filter("height = 1").select(front.columns))
         ends = ends.union(_opened(front, manifest.levels[0]).select(ends.columns))
     ends = ends.join(heads.select("tree", F.col("digest").alias("subroot")), "tree").withColumnRenamed("index", "_run")
-    found = requests.withColumn("_run", F.expr(f"index div {FAN_OUT}")).join(ends, ["tree", "_run"])
+    found = requests.withColumn("_run", F.expr(f"index div {FAN_OUT}")).join(ends.hint("merge"), ["tree", "_run"])
     own = F.when(F.col("children").isNull(), F.array()).otherwise(F.array(_siblings(F.col("children"), F.col("index") % FAN_OUT)))
     return found.withColumn("siblings", F.concat(own, F.reverse("way"))).drop("_run", "way", "children")
 

@@ -67,6 +67,14 @@ def test_proofs_equal_a_plain_tree(many_docs):
     assert len(part) == some.count() and not Counter(map(tuple, part)) - want
 
 
+def test_proofs_are_joined_without_a_broadcast_of_their_ways(many_docs, capsys):
+    made = manifest.build(many_docs, FIELDS)
+    manifest.prove(made, made.leaves).explain()
+    joins = [line for line in capsys.readouterr().out.splitlines() if "Join" in line]
+    assert "SortMergeJoin [tree" in joins[0]
+    assert not any("BroadcastHashJoin [digest" in line for line in joins)
+
+
 def test_manifest_of_nothing(no_docs):
     made = manifest.build(no_docs, FIELDS)
     assert made.root is None and manifest.prove(made, made.leaves).isEmpty()
