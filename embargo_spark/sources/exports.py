@@ -8,6 +8,9 @@ ISO_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"
 
 _CSV = {"header": True, "encoding": "UTF-8", "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
+#: A CSV file whose values may hold line breaks is read by one task, so no file has more rows than this.
+ROWS_PER_FILE = 500_000
+
 
 def _counts(df: DataFrame, rows: int) -> DataFrame:
     return df.sparkSession.createDataFrame([(rows, len(df.columns))], "rows bigint, columns int")
@@ -27,6 +30,7 @@ def export_csv(df: DataFrame, path: str) -> DataFrame:
         .option("timestampNTZFormat", ISO_TIMESTAMP)
         .option("nullValue", "")
         .option("emptyValue", '""')
+        .option("maxRecordsPerFile", ROWS_PER_FILE)
         .csv(path)
     )
     rows = df.sparkSession.read.options(**_CSV).option("multiLine", True).csv(path).count()

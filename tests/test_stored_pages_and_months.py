@@ -59,3 +59,10 @@ def test_exports_count_what_they_write(spark):
     rows = spark.createDataFrame([(1, 'a "b"\nc'), (2, None)], "n int, t string")
     for export in (exports.export_csv, exports.export_json):
         assert tuple(export(rows, work_path(spark, "export")).first()) == (2, 2)
+
+
+def test_no_csv_file_grows_too_large_for_one_reader(spark, monkeypatch):
+    monkeypatch.setattr(exports, "ROWS_PER_FILE", 10)
+    path = work_path(spark, "export")
+    assert tuple(exports.export_csv(spark.range(95).coalesce(1), path).first()) == (95, 1)
+    assert len(spark.read.text(path).inputFiles()) == 10
