@@ -8,7 +8,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from embargo_spark.operators import forecast
+from embargo_spark.operators import classify, forecast
 from embargo_spark.plans import classification, cleaning, forecasts, series, storage
 
 
@@ -85,3 +85,23 @@ def test_steady_series_stay_steady(spark, n_months):
     plan = forecast.additive_forecast(counts, ["name"], F.col("name") == "total").collect()
     assert len(plan) == 36
     assert all(r["pred"] == pytest.approx(parts[r["name"]]) for r in plan)
+
+
+def _made_up_notices(spark):
+    """Rows to learn from, with amounts that hardly ever repeat; the label is the amount's half."""
+    rows = spark.range(4000).select(
+        (F.col("id") * 7919 % 4001).cast("double").alias("amount"), (F.col("id") % 3).cast("double").alias("kind"), (F.col("id") % 5 == 0).alias("is_test")
+    )
+    return rows.withColumn("label", (F.col("amount") > 2000).cast("int"))
+
+
+def test_forests_learn_from_counts_of_alike_rows(spark):
+    rows = _made_up_notices(spark)
+    counts = classify.count_alike(rows, ["amount", "kind"], ["label"], max_bins=16).collect()
+    assert len({r["amount"] for r in counts}) <= 16 and {r["kind"] for r in counts} == {0, 1, 2}
+    assert len(counts) <= 2 * 3 * 2 * 17
+    assert sum(r["n"] for r in counts if r["is_test"]) == 800 and sum(r["n"] for r in counts) == 4000
+    classes = spark.createDataFrame([(0, "low"), (1, "high")], "pos int, clase string")
+    _, report = classify.train_classifier(rows, "label", ["amount", "kind"], "m", classes, num_trees=5, max_bins=16)
+    found = report.collect()
+    assert sum(r["soporte"] for r in found) == 800 and all(r["f1"] > 0.9 for r in found)
