@@ -105,3 +105,10 @@ def test_forests_learn_from_counts_of_alike_rows(spark):
     _, report = classify.train_classifier(rows, "label", ["amount", "kind"], "m", classes, num_trees=5, max_bins=16)
     found = report.collect()
     assert sum(r["soporte"] for r in found) == 800 and all(r["f1"] > 0.9 for r in found)
+
+
+def test_training_rows_lie_in_bounded_partitions(spark, monkeypatch):
+    monkeypatch.setattr(classify, "ROWS_PER_PARTITION", 100)
+    rows = classify.spread(spark.range(4000).coalesce(1))
+    sizes = [r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 40 and max(sizes) <= 110
