@@ -11,7 +11,7 @@ from embargo_spark.operators import classify, drift, evaluation, missing_types
 from embargo_spark.operators.cleaning import model_view, normalize_categories, report_view
 from embargo_spark.plans.cleaning import MODEL_VIEW_SQL
 from embargo_spark.plans.sql import REPORT_VIEW_CTE, canonical_type_sql, valid_month_sql
-from embargo_spark.session import cut_lineage, read_table, stored, work_path
+from embargo_spark.session import read_table, stored, work_path
 from embargo_spark.sources.results import read_result, write_result
 
 REPORT_COLUMNS = ["modelo", "clase", "precision", "recall", "f1", "soporte"]
@@ -64,9 +64,13 @@ LABEL_ENCODE_SQL = (
 )
 
 
+#: What tells notices apart when they are dealt into training and test rows.
+DEALT_BY = ["id", "identificacion", "montoaembargar", "fecha_banco", "entidad_remitente"]
+
+
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per kept type class: rows, test rows and training rows of the 80/20 split."""
-    rows = cut_lineage(classify.keep_supported_classes(view(spark, data_dir), "tipo_embargo"))
+    rows = stored(classify.keep_supported_classes(view(spark, data_dir).select("tipo_embargo", *DEALT_BY), "tipo_embargo"), "typed_rows")
     split = classify.stratified_split(rows, "tipo_embargo")
     return split.groupBy(F.col("tipo_embargo").alias("clase")).agg(
         F.count(F.lit(1)).alias("n"), F.count_if("is_test").alias("n_test"), F.count_if(~F.col("is_test")).alias("n_train")
@@ -75,7 +79,7 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def balance_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weight of client rows: non-clients over clients among the training rows."""
-    rows = cut_lineage(view(spark, data_dir).select("es_cliente", "id", "identificacion", "montoaembargar", "fecha_banco", "entidad_remitente"))
+    rows = stored(view(spark, data_dir).select("es_cliente", *DEALT_BY), "client_rows")
     split = classify.stratified_split(rows, "es_cliente")
     return classify.balance_weights(split.filter(~F.col("is_test")))
 

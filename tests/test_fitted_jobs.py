@@ -112,3 +112,10 @@ def test_training_rows_lie_in_bounded_partitions(spark, monkeypatch):
     rows = classify.spread(spark.range(4000).coalesce(1))
     sizes = [r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect()]
     assert len(sizes) == 40 and max(sizes) <= 110
+
+
+def test_split_reads_its_rows_from_divisible_files(spark, sf0001, capsys):
+    for job in (classification.stratified_split, classification.balance_weights):
+        job(spark, sf0001).explain()
+        plan = capsys.readouterr().out
+        assert "FileScan parquet" in plan and "ExistingRDD" not in plan
