@@ -110,24 +110,29 @@ def _store(df: DataFrame, name: str) -> DataFrame:
     return read_result(df.sparkSession, path, name)
 
 
-def split_series(spark: SparkSession, data_dir: str, target: str, key: dict | None = None) -> DataFrame:
-    """Feature rows of the monthly series, marked train or test.
+def stored_rollup(spark: SparkSession, data_dir: str, key: dict | None = None) -> DataFrame:
+    """Monthly figures of all notices, or of each series of ``key``, counted once for all that reads them."""
+    return stored(series.monthly_rollup(series_jobs.notices(spark, data_dir), key), "monthly_rollup")
+
+
+def split_series(rollup: DataFrame, target: str, key: dict | None = None) -> DataFrame:
+    """Feature rows of the monthly series ``rollup``, marked train or test.
 
     ``key`` gives a series for each of its values.  They all run to the same last
     month, zero-filled, so they share an origin and a test year.
     """
-    if key:
-        rollup = series.monthly_rollup(series_jobs.notices(spark, data_dir), key)
-        last = rollup.agg(F.max("month")).scalar()
-        features = series.feature_table(series.fill_month_gaps(rollup, list(key), end=last), list(key))
-    else:
-        features = series_jobs.monthly_feature_table(spark, data_dir)
-    return series.temporal_split(features, target, list(key or {})).cache()
+    keys = list(key or {})
+    last = rollup.agg(F.max("month")).scalar() if keys else None
+    features = series.feature_table(series.fill_month_gaps(rollup, keys, end=last), keys)
+    return series.temporal_split(features, target, keys).cache()
+
 
+def fitted_backtest(spark: SparkSession, data_dir: str, target: str, key: dict | None = None, model: str = "glm", rollup: DataFrame | None = None):
+    """Feature table, backtest rows and fitted model of one target.
 
-def fitted_backtest(spark: SparkSession, data_dir: str, target: str, key: dict | None = None, model: str = "glm"):
-    """Feature table, backtest rows and fitted model of one target."""
-    sp = split_series(spark, data_dir, target, key)
+    ``rollup`` may pass a ``stored_rollup`` already made for another target.
+    """
+    sp = split_series(stored_rollup(spark, data_dir, key) if rollup is None else rollup, target, key)
     bt, fitted = forecast.backtest(sp, target, list(key or {}), model)
     return sp, bt, fitted
 
@@ -142,13 +147,15 @@ def backtest_columns(bt: DataFrame, target: str, keys: list[str] | None = None)
     return bt.select(*(keys or []), "mes", F.col("real").cast("long").alias(f"real_{target}"), F.col("pred").alias(f"pred_{target}"))
 
 
-def fitted_tables(spark: SparkSession, data_dir: str, target: str, horizon: int = HORIZON, key: dict | None = None) -> dict[str, DataFrame]:
+def fitted_tables(
+    spark: SparkSession, data_dir: str, target: str, horizon: int = HORIZON, key: dict | None = None, rollup: DataFrame | None = None,
+) -> dict[str, DataFrame]:
     """Backtest and forecast of one target by table name; both empty where no backtest is possible.
 
     With a ``key``, one shared model serves all of its series, and its columns come first.
     """
     keys = list(key or {})
-    sp, bt, fitted = fitted_backtest(spark, data_dir, target, key)
+    sp, bt, fitted = fitted_backtest(spark, data_dir, target, key, rollup=rollup)
     if fitted is None or bt.isEmpty():
         fc = spark.createDataFrame([], _forecast_schema(keys, f"pred_{target}"))
     else:

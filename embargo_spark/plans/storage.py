@@ -75,8 +75,9 @@ def train_and_predict(spark: SparkSession, data_dir: str, horizon: int = 12, key
     """
     keys = list(key or {})
     tables = {"resultados_clasificaciones": classification.fitted_class_reports(spark, data_dir)}
+    rollup = forecasts.stored_rollup(spark, data_dir, key)
     for target in ("oficios", "demandados"):
-        tables |= forecasts.fitted_tables(spark, data_dir, target, horizon, key)
+        tables |= forecasts.fitted_tables(spark, data_dir, target, horizon, key, rollup)
     folder = table_folder(spark, "_by_".join(["fitted_results", *keys]), data_dir)
     write_results(tables, folder)
     parts = []

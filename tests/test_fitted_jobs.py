@@ -119,3 +119,13 @@ def test_split_reads_its_rows_from_divisible_files(spark, sf0001, capsys):
         job(spark, sf0001).explain()
         plan = capsys.readouterr().out
         assert "FileScan parquet" in plan and "ExistingRDD" not in plan
+
+
+def test_reports_of_a_classifier_do_not_score_its_rows_again(spark):
+    rows = [(float(i % 7), i % 2, i % 5 == 0) for i in range(400)]
+    split = spark.createDataFrame(rows, "x double, _label int, is_test boolean")
+    classes = spark.createDataFrame([(0, "A"), (1, "B")], "pos int, clase string")
+    pairs, report = classify.train_classifier(split, "_label", ["x"], "m", classes, num_trees=2, max_depth=2)
+    for table in (pairs, report):
+        assert table.inputFiles() and all("/model_pairs/" in f for f in table.inputFiles())
+    assert {r["clase"]: r["soporte"] for r in report.collect()} == {"A": 40, "B": 40}
