input_drift: clean the notices once instead of twice

Symptom: input_drift cleaned every notice twice, once to find the first and last year and once to store the rows it compares.
Evidence: on 1.6 million notices two stages scanned and cleaned the whole table, each about a third of the job's task time (18 and 22 s of JVM CPU).
Fix: the rows with a valid month are stored first; their years are looked up in the month column of that copy.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 907 -> 681 s, shuffle 0.48 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.35 GB, longest task 21 -> 29 s, peak JVM execution memory of a task 403 -> 235 MB; at 6 GB of input CPU 4183 -> 3089 s, shuffle 2.71 -> 2.67 GB, spill 5.90 -> 4.91 GB, read 3.07 -> 2.10 GB, longest task 37 -> 36 s, peak JVM execution memory of a task 1812 -> 1208 MB; with hot keys, at 1 GB of input CPU 840 -> 738 s, shuffle 0.48 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.35 GB, longest task 21 -> 36 s, peak JVM execution memory of a task 436 -> 235 MB.

@@ -12,9 +12,10 @@ from embargo_spark.session import stored
 def split_periods(report: DataFrame, columns: list[str]) -> DataFrame:
     """``columns`` of rows with a valid month label, and ``period``: the month in the latest year, null in earlier ones.
 
-    There are no rows if the labels cover one year only.
+    There are no rows if the labels cover one year only.  The rows are stored before
+    their years are looked up, so the work behind ``report`` is done once.
     """
-    valid = report.filter(is_valid_month(F.col("mes")))
+    valid = stored(report.filter(is_valid_month(F.col("mes"))).select(*dict.fromkeys(["mes", *columns])), "drift_rows")
     first, last = valid.agg(F.min(F.substring("mes", 1, 4)), F.max(F.substring("mes", 1, 4))).first()
     period = F.when(F.substring("mes", 1, 4) == F.lit(last), F.col("mes"))
     return valid.filter(F.lit(first != last)).select(period.alias("period"), *columns)
@@ -72,6 +73,6 @@ def distribution_drift(rows: DataFrame, column: str) -> DataFrame:
 
 def input_drift(report: DataFrame, categories: list[str], amount: str) -> DataFrame:
     """(mes, column, notices, drift, unseen) of the latest year's months against all earlier years together."""
-    rows = stored(split_periods(report, [*categories, amount]), "drift_rows")
+    rows = split_periods(report, [*categories, amount])
     amounts = distribution_drift(rows, amount).withColumn("unseen", F.lit(None).cast("long"))
     return category_drift(rows, categories).select("mes", "column", "notices", "drift", "unseen").unionByName(amounts)

@@ -86,6 +86,24 @@ def test_drift_of_a_changed_mix(spark):
     assert drift.input_drift(report.filter("mes < '2024'"), ["kind"], "amount").isEmpty()
 
 
+def test_drift_reads_the_report_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    rows = [("2023-01", "A", 1), ("2023-01", "A", 1), ("2023-02", None, None), (None, "B", 2), ("", "B", 2), ("2024-01", None, 1), ("2024-01", "A", None)]
+    schema = "mes string, kind string, amount int"
+    found = drift.input_drift(spark.createDataFrame(rows, schema).mapInArrow(counted, schema), ["kind"], "amount")
+    # A missing category counts as unseen, a missing amount as the smallest one.
+    assert {(r.mes, r.column, r.notices, round(r.drift, 9), r.unseen) for r in found.collect()} == {
+        ("2024-01", "kind", 2, 0.5, 1), ("2024-01", "amount", 2, round(1 / 6, 9), None),
+    }
+    assert read.value == len(rows)
+
+
 def test_seasonal_factors_of_plain_series(spark):
     months = [datetime.date(2021 + m // 12, m % 12 + 1, 1) for m in range(36)]
     rows = [("flat", m, 5) for m in months] + [("june", m, 24 if m.month == 6 else 0) for m in months] + [("short", m, 3) for m in months[:20]]
