export_notices_json: count the exported lines without parsing them

Symptom: export_notices_json read and parsed all written files twice after the export, only to report their row count.
Evidence: on 1.6 million notices one stage parsed every line to infer a schema and another parsed every line to count it: 11 and 6 s of JVM CPU after the write.
Fix: a JSON Lines file has one row per line, so the lines are counted as plain text in one read.
Effect: at 1 GB of input CPU 776 -> 674 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 21.91 -> 11.34 GB, longest task 49 -> 55 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 3694 -> 2828 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 131.59 -> 68.13 GB, longest task 76 -> 88 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 842 -> 672 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 21.95 -> 11.36 GB, longest task 54 -> 48 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -38,7 +38,11 @@ def export_csv(df: DataFrame, path: str) -> DataFrame:
 
 
 def export_json(df: DataFrame, path: str) -> DataFrame:
-    """Write JSON Lines with ISO timestamps and numeric amounts; return rows and columns."""
+    """Write JSON Lines with ISO timestamps and numeric amounts; return rows and columns.
+
+    Line breaks inside values are escaped, so every line of the files is one row
+    and the lines are counted without parsing them.
+    """
     df.write.mode("overwrite").option("timestampNTZFormat", ISO_TIMESTAMP).json(path)
-    rows = df.sparkSession.read.json(path).count()
+    rows = df.sparkSession.read.text(path).count()
     return _counts(df, rows)

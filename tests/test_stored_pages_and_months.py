@@ -61,6 +61,20 @@ def test_exports_count_what_they_write(spark):
         assert tuple(export(rows, work_path(spark, "export")).first()) == (2, 2)
 
 
+def test_json_export_reads_its_lines_once(spark):
+    rows = spark.createDataFrame([(1, "a\r\nb\rc\nd\u2028e\u0085"), (1, ""), (None, None), (None, None)], "n int, t string")
+    for kept, count in ((rows, 4), (rows.filter("n = 2"), 0)):
+        path, group = work_path(spark, "export"), f"json export of {count} rows"
+        spark.sparkContext.setJobGroup(group, group)
+        found = exports.export_json(kept, path)
+        jobs = spark.sparkContext.statusTracker().getJobIdsForGroup(group)
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        assert tuple(found.first()) == (count, 2)
+        assert _bag(spark.read.schema(kept.schema).json(path)) == _bag(kept)
+        # One job writes; the count takes one for the lines and one for their sum.
+        assert len(jobs) <= 3
+
+
 def test_no_csv_file_grows_too_large_for_one_reader(spark, monkeypatch):
     monkeypatch.setattr(exports, "ROWS_PER_FILE", 10)
     path = work_path(spark, "export")
