input_drift: sort amounts before the part totals are joined

Symptom: the stage that compares the amounts of each month with earlier years sorted every distinct amount together with two totals for each month.
Evidence: that stage took 9 s of JVM CPU on 1.6 million notices, and one task held up to 201 MB.
Fix: running counts are made on the counts alone; the totals are joined to the finished counts.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 907 -> 681 s, shuffle 0.48 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.35 GB, longest task 21 -> 29 s, peak JVM execution memory of a task 403 -> 235 MB; at 6 GB of input CPU 4183 -> 3089 s, shuffle 2.71 -> 2.67 GB, spill 5.90 -> 4.91 GB, read 3.07 -> 2.10 GB, longest task 37 -> 36 s, peak JVM execution memory of a task 1812 -> 1208 MB; with hot keys, at 1 GB of input CPU 840 -> 738 s, shuffle 0.48 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.35 GB, longest task 21 -> 36 s, peak JVM execution memory of a task 436 -> 235 MB.

@@ -61,8 +61,9 @@ def distribution_drift(rows: DataFrame, column: str) -> DataFrame:
     everything = Window.partitionBy()
     starts = totals.select("part", *[F.coalesce(F.sum(n).over(earlier), F.lit(0)).alias(f"{n}_start") for n in names], *[F.sum(n).over(everything).alias(f"{n}_all") for n in names])
     upto = Window.partitionBy("part").orderBy(column)
-    share = {n: (F.col(f"{n}_start") + F.sum(n).over(upto)) / F.col(f"{n}_all") for n in names}
-    shares = counts.join(starts, "part").select(*[s.alias(n) for n, s in share.items()], *[f"{n}_all" for n in names[1:]])
+    running = counts.select("part", *[F.sum(n).over(upto).alias(n) for n in names])
+    share = {n: (F.col(f"{n}_start") + F.col(n)) / F.col(f"{n}_all") for n in names}
+    shares = running.join(starts, "part").select(*[s.alias(n) for n, s in share.items()], *[f"{n}_all" for n in names[1:]])
     found = [
         F.struct(F.lit(m).alias("mes"), F.max(f"{n}_all").alias("notices"), F.max(F.abs(F.col(n) - F.col(names[0]))).alias("drift"))
         for m, n in zip(months, names[1:], strict=True)

@@ -104,6 +104,15 @@ def test_drift_reads_the_report_once(spark):
     assert read.value == len(rows)
 
 
+def test_running_counts_are_made_before_totals_are_joined(spark):
+    rows = spark.createDataFrame([(None, 1), (None, None), (None, 3), ("2024-01", 1), ("2024-01", 1), ("2024-02", 4)], "period string, amount int")
+    found = drift.distribution_drift(rows, "amount")
+    assert {(r.mes, r.notices, round(r.drift, 9)) for r in found.collect()} == {("2024-01", 2, round(1 / 3, 9)), ("2024-02", 1, 1.0)}
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    # The sort of all distinct amounts then carries the counts only.
+    assert plan.index("Join") < plan.index("Window")
+
+
 def test_seasonal_factors_of_plain_series(spark):
     months = [datetime.date(2021 + m // 12, m % 12 + 1, 1) for m in range(36)]
     rows = [("flat", m, 5) for m in months] + [("june", m, 24 if m.month == 6 else 0) for m in months] + [("short", m, 3) for m in months[:20]]
